@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from quayside.session import ship_package
+
 log = logging.getLogger("quayside.udf")
 
 
@@ -52,6 +54,7 @@ def run_with_lifecycle(df: DataFrame, make_function: Callable[[], LifecycleFunct
                        schema: StructType | None = None) -> DataFrame:
     """Apply a lifecycle function to every row, one instance per task."""
     out_schema = schema or df.schema
+    ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make_function()
@@ -74,6 +77,7 @@ def run_with_lifecycle(df: DataFrame, make_function: Callable[[], LifecycleFunct
 def map_rows(df: DataFrame, function: Callable[[dict[str, Any]], dict[str, Any]],
              schema: StructType | str) -> DataFrame:
     """One output row per input row from a Python function, applied per Arrow batch."""
+    ship_package(df.sparkSession)
     def run(frames):
         for frame in frames:
             records = [function(row) for row in frame.to_dict("records")]
@@ -86,6 +90,7 @@ def map_rows(df: DataFrame, function: Callable[[dict[str, Any]], dict[str, Any]]
 def flat_map_rows(df: DataFrame, function: Callable[[dict[str, Any]], Iterable[dict[str, Any]] | None],
                   schema: StructType | str) -> DataFrame:
     """Zero or more output rows per input row; ``None`` means none."""
+    ship_package(df.sparkSession)
     def run(frames):
         import pandas as pd
         for frame in frames:

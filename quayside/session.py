@@ -80,3 +80,32 @@ def fresh_database(spark: SparkSession, label: str) -> str:
 
 def _strip_file_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable on the executors (like ``--py-files``).
+
+    Jobs that run Python on executors (Arrow-batched user functions) call
+    this once per session. When the package is installed on the cluster
+    already, the extra copy is harmless. The zip is written to the shared
+    folder, from which Spark distributes it.
+    """
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    import zipfile
+    name = os.path.basename(package_dir)
+    target = os.path.join(work_dir(spark, f"pyfiles-{name}"), f"{name}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for file_name in files:
+                if file_name.endswith(".py"):
+                    full = os.path.join(folder, file_name)
+                    archive.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
