@@ -288,3 +288,27 @@ def table_copy_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row and column of the quote table, unchanged."""
     return _quotes(spark, tables_dir)
+
+
+# --- text export -------------------------------------------------------------
+
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
+
+
+def export_json_lines(df: DataFrame, folder: str) -> None:
+    """Write every row as one JSON object per line into sharded text files under ``folder``.
+
+    Timestamps are ISO-8601 text in UTC; structs become objects and lists arrays.
+    """
+    line = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), JSON_OPTIONS)
+    df.select(line.alias("value")).write.mode("errorifexists").text(folder)
+
+
+def text_export_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the quote table as JSON lines, then list each exported line with its quote id."""
+    from quayside.session import work_dir
+    folder = work_dir(spark, "quote-export")
+    export_json_lines(_quotes(spark, tables_dir), folder)
+    lines = spark.read.text(folder)
+    return lines.select(F.get_json_object("value", "$.quote_id").cast("bigint").alias("quote_id"),
+                        F.col("value").alias("line"))
