@@ -262,3 +262,15 @@ def row_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = csv_load_rows(read_table(spark, tables_dir, "pl_lines")).select(*fx.PL_COLUMNS)
     loaded, total = append_counted(rows, table)
     return spark.createDataFrame([(loaded, total)], "loaded_rows BIGINT, total_rows BIGINT")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the table ``pl_lines``.
+# ---------------------------------------------------------------------------
+
+LINE_FIELDS_SQL = "SELECT line_id, string_split(line, ',') AS fields FROM pl_lines"
+
+NAMED_LINE_FIELDS_SQL = """
+SELECT line_id, f[1] AS jobid, f[2] AS scenarioid, f[3] AS migration_pl, f[4] AS default_pl
+FROM (SELECT line_id, string_split(line, ',') AS f FROM pl_lines)
+"""

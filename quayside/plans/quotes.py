@@ -312,3 +312,62 @@ def text_export_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = spark.read.text(folder)
     return lines.select(F.get_json_object("value", "$.quote_id").cast("bigint").alias("quote_id"),
                         F.col("value").alias("line"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the table ``quote_seed``, stating what
+# the reports above return; the tests compare the Spark plans with them.
+# ---------------------------------------------------------------------------
+
+QUOTE_TABLE_SQL = "SELECT * FROM quote_seed"
+
+ID_TEXT_SQL = "SELECT quote_id, CAST(quote_id AS VARCHAR) AS id_text FROM quote_seed"
+
+VEHICLE_COLUMNS_SQL = """
+SELECT quote_id, vehicle.make AS make, vehicle.model AS model, vehicle.year AS year,
+       vehicle.reg_hash AS reg_hash FROM quote_seed
+"""
+
+ADDON_ROWS_SQL = "SELECT quote_id, unnest(addons) AS addon FROM quote_seed"
+
+PREMIUM_BY_BROKER_SQL = r"""
+SELECT lower(regexp_replace(regexp_replace(broker, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')) AS broker_key,
+       count(*) AS n_quotes, count(annual_premium) AS n_priced, avg(annual_premium) AS avg_premium,
+       min(annual_premium) AS min_premium, max(annual_premium) AS max_premium
+FROM quote_seed GROUP BY 1
+"""
+
+PREMIUM_CUBE_SQL = """
+SELECT product, postcode_area, CAST(grouping(product, postcode_area) AS INTEGER) AS gid,
+       count(*) AS n_quotes, sum(annual_premium) AS total_premium
+FROM quote_seed GROUP BY CUBE (product, postcode_area)
+"""
+
+TOP_IN_AREA_SQL = """
+SELECT postcode_area, CAST(rank AS INTEGER) AS rank, quote_id, annual_premium FROM (
+  SELECT postcode_area, quote_id, annual_premium,
+         row_number() OVER (PARTITION BY postcode_area ORDER BY annual_premium DESC, quote_id) AS rank
+  FROM quote_seed WHERE postcode_area IS NOT NULL AND annual_premium IS NOT NULL) WHERE rank <= 3
+"""
+
+LATEST_VERSION_SQL = """
+SELECT quote_ref, v.quote_id AS quote_id, v.quoted_at AS quoted_at, v.annual_premium AS annual_premium, n_versions
+FROM (SELECT quote_ref, arg_max({'quote_id': quote_id, 'quoted_at': quoted_at, 'annual_premium': annual_premium},
+                                (quoted_at, quote_id)) AS v,
+             count(*) AS n_versions
+      FROM quote_seed GROUP BY quote_ref)
+"""
+
+ADDON_COUNTS_SQL = """
+SELECT product, addon, count(DISTINCT quote_id) AS n_quotes
+FROM (SELECT product, quote_id, unnest(addons) AS addon FROM quote_seed) GROUP BY product, addon
+"""
+
+CONVERSION_BY_BAND_SQL = """
+SELECT CAST(floor(annual_premium / 100) * 100 AS BIGINT) AS band, count(*) AS n_quotes,
+       count(*) FILTER (WHERE converted) AS n_converted,
+       count(*) FILTER (WHERE converted) / count(*) AS rate
+FROM quote_seed WHERE annual_premium IS NOT NULL AND converted IS NOT NULL GROUP BY 1
+"""
+
+REPLICATED_ROWS_SQL = "SELECT CAST(c.copy_no AS INTEGER) AS copy_no, q.* FROM quote_seed q, range(1, 21) AS c(copy_no)"
