@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions import fields as fx
 from quayside.sinks.tables import append_counted
 from quayside.session import fresh_database
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, spread
 
 # ---------------------------------------------------------------------------
 # Text-ingest rules: split at every comma, then convert
@@ -194,22 +194,22 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 
 def split_fields_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each P&L line split at every comma into its list of fields."""
-    return split_lines(read_table(spark, tables_dir, "pl_lines"))
+    return split_lines(spread(read_table(spark, tables_dir, "pl_lines")))
 
 
 def name_fields_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first four comma-separated fields of each P&L line, by name."""
-    return name_line_fields(read_table(spark, tables_dir, "pl_lines"))
+    return name_line_fields(spread(read_table(spark, tables_dir, "pl_lines")))
 
 
 def conform_schema_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed P&L values per line, with the first column that fails to convert."""
-    return conform_lines(read_table(spark, tables_dir, "pl_lines"))
+    return conform_lines(spread(read_table(spark, tables_dir, "pl_lines")))
 
 
 def line_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every P&L line as ok or bad, writing bad lines to a quarantine table."""
-    verdicts = quarantine_lines(read_table(spark, tables_dir, "pl_lines"))
+    verdicts = quarantine_lines(spread(read_table(spark, tables_dir, "pl_lines")))
     database = fresh_database(spark, "pl_quarantine")
     (verdicts.where(F.col("status") == "bad")
      .write.format("parquet").saveAsTable(f"{database}.bad_lines"))
@@ -220,7 +220,7 @@ def text_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest all P&L files as plain comma text into a new P&L table; its rows."""
     database = fresh_database(spark, "pl_ingest")
     table = f"{database}.pl"
-    text_ingest(read_table(spark, tables_dir, "pl_lines"), table)
+    text_ingest(spread(read_table(spark, tables_dir, "pl_lines")), table)
     return spark.table(table)
 
 
@@ -228,7 +228,7 @@ def csv_bulk_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-load all P&L files as CSV into a new P&L table; the rows it added."""
     database = fresh_database(spark, "pl_load")
     table = f"{database}.pl"
-    csv_bulk_load(read_table(spark, tables_dir, "pl_lines"), table)
+    csv_bulk_load(spread(read_table(spark, tables_dir, "pl_lines")), table)
     return spark.table(table)
 
 
@@ -243,12 +243,12 @@ def load_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_manifest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit each P&L file: size, blank lines and whether a CSV load accepts it."""
-    return file_manifest(read_table(spark, tables_dir, "pl_lines"))
+    return file_manifest(spread(read_table(spark, tables_dir, "pl_lines")))
 
 
 def dedup_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map each P&L file to the original it duplicates, if any."""
-    return duplicate_files(read_table(spark, tables_dir, "pl_lines"))
+    return duplicate_files(spread(read_table(spark, tables_dir, "pl_lines")))
 
 
 def row_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def row_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     database = fresh_database(spark, "pl_count")
     table = f"{database}.pl"
     read_table(spark, tables_dir, "pl_loaded").write.format("parquet").saveAsTable(table)
-    rows = csv_load_rows(read_table(spark, tables_dir, "pl_lines")).select(*fx.PL_COLUMNS)
+    rows = csv_load_rows(spread(read_table(spark, tables_dir, "pl_lines"))).select(*fx.PL_COLUMNS)
     loaded, total = append_counted(rows, table)
     return spark.createDataFrame([(loaded, total)], "loaded_rows BIGINT, total_rows BIGINT")
 

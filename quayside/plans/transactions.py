@@ -1,7 +1,8 @@
 """Headered transaction CSV files: parsing, audits, alignment by name, reports.
 
 Files arrive as ``(file_id, path, body)`` rows — whole files, as a
-whole-file read yields them. Each file is parsed where it sits (no shuffle);
+whole-file read yields them. Each file is parsed within one task (small inputs
+are first dealt out over all cores);
 records become rows with ``posexplode``. Reports that span files (one
 transaction counted once, per-day totals) are map-side-combined
 aggregations, so a hot account or day is never gathered into one task.
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.session import fresh_database, work_dir
 from quayside.sources import delimited as csv
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, spread
 
 EXPECTED_HEADER = ",".join(csv.TXN_COLUMNS)
 # A plain decimal amount: optional sign, digits, optional fraction.
@@ -24,7 +25,7 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per file with its header names, records and parse status."""
     records = csv.split_records(F.col("body"))
-    parsed = files.select("file_id", csv.has_bom(F.col("body")).alias("has_bom"), records.alias("_records"))
+    parsed = spread(files).select("file_id", csv.has_bom(F.col("body")).alias("has_bom"), records.alias("_records"))
     header = F.element_at(F.col("_records"), 1)
     return parsed.select(
         "file_id", "has_bom",

@@ -24,3 +24,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, tables_dir: str, name: str = "quote_seed") -> DataFrame:
     """Every row of a named table, names, order, types and nested values unchanged."""
     return read_table(spark, tables_dir, name)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy per-row parsing.
+
+    A table that fits in one file split is scanned by one task; parsing it
+    there would leave the other cores idle. When the scan has fewer
+    partitions than the cluster's default parallelism, rows are dealt out
+    round-robin. Large inputs already have enough splits and pass through
+    untouched, so this never adds a shuffle at scale.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
