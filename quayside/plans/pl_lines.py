@@ -52,11 +52,20 @@ def ingest_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     per-file aggregate (map-side combined), anti-joined back to the lines.
     """
     typed = conform_lines(lines, keep=("file_name", *keep))
-    failed_files = typed.where(F.col("error").isNotNull()).select("file_name").distinct()
-    good = typed.join(failed_files, "file_name", "left_anti")
+    good = typed.join(clean_files(typed, F.col("error").isNotNull()), "file_name", "left_semi")
     return good.select(*keep, *fx.PL_COLUMNS)
 
 
+def clean_files(parsed: DataFrame, is_bad) -> DataFrame:
+    """Names of files with no bad line, as a per-file aggregate over all lines.
+
+    An aggregate (rather than a filter on bad lines) keeps the parsing in
+    the parallel stage: a filter would be pushed down into the scan task.
+    """
+    verdict = parsed.groupBy("file_name").agg(F.bool_or(is_bad).alias("_failed"))
+    return verdict.where(~F.col("_failed")).select("file_name")
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``status`` ok/bad and the reason for a bad one."""
     typed = conform_lines(lines, keep=("line_id", "file_name"))
@@ -116,8 +125,7 @@ def parse_csv_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def csv_load_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows a per-file all-or-nothing CSV load adds: records of files with no bad record."""
     parsed = parse_csv_lines(lines, keep=keep)
-    failed_files = parsed.where("bad").select("file_name").distinct()
-    good = parsed.where(~F.col("blank")).join(failed_files, "file_name", "left_anti")
+    good = parsed.where(~F.col("blank")).join(clean_files(parsed, F.col("bad")), "file_name", "left_semi")
     return good.select("file_name", *keep, *fx.PL_COLUMNS)
 
 

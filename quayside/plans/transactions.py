@@ -35,10 +35,16 @@ def parse_files(files: DataFrame) -> DataFrame:
         csv.data_records(F.col("_records")).alias("records"))
 
 
-def record_rows(parsed: DataFrame) -> DataFrame:
-    """One row per data record: file_id, 1-based record_no, names and field values."""
-    return (parsed.where("complete")
-            .select("file_id", "names", F.posexplode("records").alias("pos", "record"))
+def record_rows(parsed: DataFrame, keep=None) -> DataFrame:
+    """One row per data record: file_id, 1-based record_no, names and field values.
+
+    Only completely parsed files (and those meeting ``keep``) contribute. The
+    condition is applied inside the explode rather than as a filter, so the
+    parsing it depends on stays in the parallel stage.
+    """
+    condition = F.col("complete") if keep is None else F.col("complete") & keep
+    return (parsed.select("file_id", "names",
+                          F.posexplode(F.when(condition, F.col("records"))).alias("pos", "record"))
             .select("file_id", (F.col("pos") + 1).cast("int").alias("record_no"), "names",
                     csv.record_fields(F.col("record")).alias("fields")))
 
@@ -84,8 +90,7 @@ def header_audit(files: DataFrame) -> DataFrame:
 
 def header_scan(files: DataFrame) -> DataFrame:
     """Records of files whose header is exactly the six columns in the usual order."""
-    parsed = parse_files(files).where(F.col("header_text") == EXPECTED_HEADER)
-    rows = record_rows(parsed)
+    rows = record_rows(parse_files(files), keep=F.col("header_text") == EXPECTED_HEADER)
     return rows.select("file_id", *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(csv.TXN_COLUMNS)])
 
 
@@ -96,7 +101,7 @@ def union_by_name(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     parsed = parse_files(files)
     usable = header_is_expected(F.col("names")) & F.col("complete")
-    rows = record_rows(parsed.where(usable))
+    rows = record_rows(parsed, keep=usable)
     records = rows.select("file_id", "record_no",
                           *[csv.value_by_name(F.col("names"), F.col("fields"), c).alias(c)
                             for c in csv.TXN_COLUMNS])
