@@ -47,11 +47,16 @@ def rand_range(low: int, high: int, seed: int | Column, key: Column,
 def rand_date(low: str, high: str, seed: int | Column, key: Column,
               copy: Column | int = 0, name: str = "rand_date") -> Column:
     """A date uniform on [low, high], both inclusive."""
-    days = (_dt.date.fromisoformat(high) - _dt.date.fromisoformat(low)).days + 1
+    days = days_between(low, high)
     offset = F.pmod(draw_source(seed, name, key, copy), F.lit(days).cast("decimal(38,0)"))
     return F.date_add(F.lit(low).cast("date"), offset.cast("int"))
 
 
+def days_between(low: str, high: str) -> int:
+    """Number of dates from ``low`` to ``high``, both included."""
+    return (_dt.date.fromisoformat(high) - _dt.date.fromisoformat(low)).days + 1
+
+
 def id_to_string(value: Column) -> Column:
     """Exact decimal text of an integer id (never via a double, so no 9.0E17)."""
     return value.cast("bigint").cast("string")

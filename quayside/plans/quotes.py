@@ -371,3 +371,22 @@ FROM quote_seed WHERE annual_premium IS NOT NULL AND converted IS NOT NULL GROUP
 """
 
 REPLICATED_ROWS_SQL = "SELECT CAST(c.copy_no AS INTEGER) AS copy_no, q.* FROM quote_seed q, range(1, 21) AS c(copy_no)"
+
+# The same MD5 arithmetic as ``functions.draws``: a 120-bit integer from two
+# 15-hex-digit slices of md5('seed|name|key|copy'), reduced modulo the range.
+_DRAW_SOURCE_SQL = """(('0x' || substr(md5(concat_ws('|', '{seed}', '{name}', CAST(quote_id AS VARCHAR), '0')), 1, 15))::UBIGINT::HUGEINT
+      * 1152921504606846976
+      + ('0x' || substr(md5(concat_ws('|', '{seed}', '{name}', CAST(quote_id AS VARCHAR), '0')), 16, 15))::UBIGINT::HUGEINT)"""
+
+RAND_RANGE_SQL = f"""
+SELECT quote_id, CAST({draws.ID_LOW} + {_DRAW_SOURCE_SQL.format(seed=DEFAULT_SEED, name="rand_range")}
+                      % {draws.ID_HIGH - draws.ID_LOW + 1} AS BIGINT) AS draw
+FROM quote_seed
+"""
+
+RAND_DATE_SQL = f"""
+SELECT quote_id, CAST(DATE '{draws.DATE_LOW}'
+                      + CAST({_DRAW_SOURCE_SQL.format(seed=DEFAULT_SEED, name="rand_date")}
+                             % {draws.days_between(draws.DATE_LOW, draws.DATE_HIGH)} AS INTEGER) AS DATE) AS draw
+FROM quote_seed
+"""
