@@ -9,10 +9,12 @@ coalescing and skew-join splitting), and ANSI casts.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,25 +51,36 @@ def apply_runtime_settings(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and staged tables.
+    """The cluster-wide folder for checkpoints and staged tables, as Spark names it.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session has none
-    (a local run or a test) is a private folder created and registered as the
-    checkpoint folder.
+    It is read from ``spark.checkpoint.dir``. Only a local session without that
+    setting gets a private temporary folder; on a cluster, where executors and
+    the driver share no local disk, the setting is required.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return _strip_file_scheme(os.path.dirname(current.rstrip("/")))
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if not configured and current:
+        configured = current.rstrip("/").rpartition("/")[0]
     if not configured:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="quayside-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return _strip_file_scheme(configured)
+    if not current:
+        context.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the shared folder and read it back: it is computed once and survives lost executors."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def fresh_database(spark: SparkSession, label: str) -> str:
@@ -78,10 +91,6 @@ def fresh_database(spark: SparkSession, label: str) -> str:
     return name
 
 
-def _strip_file_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 _SHIPPED: set[tuple[str, str]] = set()
 
 
@@ -90,17 +99,15 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     Jobs that run Python on executors (Arrow-batched user functions) call
     this once per session. When the package is installed on the cluster
-    already, the extra copy is harmless. The zip is written to the shared
-    folder, from which Spark distributes it.
+    already, the extra copy is harmless. The zip is built in a temporary folder of
+    the driver, from which Spark sends it to the executors.
     """
     package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
     key = (spark.sparkContext.applicationId, package_dir)
     if key in _SHIPPED:
         return
-    import zipfile
     name = os.path.basename(package_dir)
-    target = os.path.join(work_dir(spark, f"pyfiles-{name}"), f"{name}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="quayside-"), f"{name}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _, files in os.walk(package_dir):
             for file_name in files:
