@@ -298,6 +298,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     F.coalesce("links", F.lit(0)).cast("long").alias("n_links")))
 
 
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: the smallest id of each class stays.
+
+    Of equal texts under one id, one stays. Rows without an id cannot be told
+    apart by it, so they all stay.
+    """
+    first = (similar_documents(docs).where(F.col("doc_id") == F.col("component_id"))
+             .groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated")))
+    known = docs.join(first, "doc_id").select(*docs.columns, "_repeated")
+    return (known.where("NOT _repeated")
+            .unionByName(known.where("_repeated").dropDuplicates(["doc_id", "text"])).drop("_repeated")
+            .unionByName(docs.where("doc_id IS NULL")))
+
+
 def similar_documents_query(spark, tables_dir):
     """Near-duplicate classes of all documents: five-word shingles, similarity of 0.8 or more."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
