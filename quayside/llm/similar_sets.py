@@ -11,9 +11,10 @@ documents that links reach) and its number of links, never the pairs.
    that many documents share open no long lists.
 3. A list is ordered by set size and cut into blocks where no link can reach
    across: at gaps in size, and behind entries whose position in their set is too
-   late for a larger partner. Sets that meet in a block fall into one family;
-   links never leave a family. Only list neighbours are compared, so a list
-   costs its length, and a range partitioning may cut it anywhere.
+   late for a larger partner. Pairs that meet in a block and may link by their parity
+   maps fall into one family, as do the sets of a long block without
+   looking at pairs; links never leave a family. An entry meets a bounded number of
+   neighbours, so a list costs its length, and a range partitioning may cut it anywhere.
 4. Within a family all overlaps of a set are derived from those of a similar
    set that is already done: only shingles in which the two differ are looked up.
    A large family is split into blocks of bounded size, and each pair of blocks is
@@ -41,6 +42,7 @@ from quayside.sources.tables import read_table
 FREQUENT_SHINGLES = 200_000
 BLOCK_SHINGLES = 2_000_000
 BLOCK_SETS = 8_192
+NEAR = 32      # neighbours that an index list entry is paired with one by one
 
 
 def _repeated(length: int) -> Callable:
@@ -71,16 +73,32 @@ def _fingerprint(found: np.ndarray) -> int:
     return int(mix(np.array([bits]) + found.sum()).view(np.int64)[0])
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """A bit for about every shingle: whether an odd number of shingles fell on it.
+
+    Each bit in which two such maps differ stands for a shingle that only one of the sets has.
+    """
+    words = 1 << max(0, int(len(found) - 1) >> 6).bit_length()
+    odd = np.bincount((mix(found) & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.r_[0, np.cumsum([len(x) for x in arrays])].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
+
+
 def _signatures(frequent, length: int, threshold: int) -> Callable:
     """Per document its set size, fingerprint and the index shingles in their order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, ranks = frequent.value
         for batch in batches:
-            sizes, prints, heads = [], [], []
+            sizes, prints, heads, bits = [], [], [], []
             for _, found in shingle_sets(batch.column(1), length):
                 n = len(found)
                 sizes.append(n)
                 prints.append(_fingerprint(found) if n else None)
+                bits.append(_parity(found) if n else np.zeros(0, np.int64))
                 wanted = n - -(-threshold * n // 100) + 1 if n else 0
                 if n and len(shingles):
                     at = np.searchsorted(shingles, found)
@@ -92,54 +110,94 @@ def _signatures(frequent, length: int, threshold: int) -> Callable:
                         rare = np.concatenate([rare, last[: wanted - len(rare)]])
                     found = rare
                 heads.append(found[:wanted].view(np.int64))
-            offsets = np.r_[0, np.cumsum([len(h) for h in heads])].astype(np.int32)
-            values = pa.array(np.concatenate(heads or [np.zeros(0, np.int64)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "n", "set_id", "head"])
+                 _lists_of(heads), _lists_of(bits)], ["doc_id", "n", "set_id", "head", "bits"])
     return run
 
 
-def _list_links(threshold: int) -> Callable:
-    """Joins each entry of the sorted index lists to the nearest earlier one that a link can reach.
+class _Lists:
+    """Finds candidate pairs in index lists that arrive ordered by (shingle, n), a batch at a time.
 
-    The entries arrive ordered by (shingle, n). Only an entry with enough
-    shingles behind it can have a larger partner, so the others never serve as
-    the earlier end. The first and the last such entry of each partition are
-    returned too (``edge`` false) because their list may go on next door.
+    In a list of up to NEAR + 1 entries every pair is tried. In a longer one, and in one that may
+    go on in another partition, each entry is chained to the nearest earlier one that can
+    have a larger partner; two sets that link are then joined by a chain.
     """
-    t = threshold
 
+    def __init__(self, threshold: int):
+        self.t = threshold
+        self.rows = np.zeros((4, 0), np.int64)      # shingle, n, position, set_id
+        self.done = 0                               # so many of the rows have met all earlier ones
+        self.first: np.ndarray | None = None
+        self.last_early = np.full(4, -1, np.int64)
+        self.pairs, self.chains = [], []
+
+    def add(self, rows: np.ndarray) -> None:
+        if self.first is None and rows.shape[1]:
+            self.first = rows[:, 0]
+        self.rows = np.concatenate([self.rows, rows], axis=1)
+        self._meet(max(self.done, self.rows.shape[1] - NEAR), None)
+        keep = max(0, self.done - NEAR)
+        self.rows, self.done = self.rows[:, keep:], self.done - keep
+
+    def finish(self) -> None:
+        if self.first is not None:
+            self._meet(self.rows.shape[1], self.rows[0, -1])
+
+    def _meet(self, stop: int, last_shingle: int | None) -> None:
+        t, (shingle, n, position, set_id) = self.t, self.rows
+        if stop == self.done:
+            return
+        # a window of NEAR + 1 equal shingles around an entry makes its list a long one
+        full = np.zeros(len(n) + 1, np.int64)
+        full[1: len(n) - NEAR + 1] = shingle[:-NEAR] == shingle[NEAR:] if len(n) > NEAR else 0
+        full = np.cumsum(full)
+        at = np.arange(self.done, stop)
+        long = (full[np.minimum(at + 1, len(n))] > full[np.maximum(at - NEAR, 0)]) | (shingle[at] == self.first[0])
+        if last_shingle is not None:
+            long |= shingle[at] == last_shingle
+        for k in range(1, NEAR + 1):
+            right = at[~long & (at >= k)]
+            right = right[shingle[right] == shingle[right - k]]
+            if not len(right):
+                break
+            left = right - k
+            # both sets have too few shingles from here on for a link?
+            rest = np.minimum(n[left] - position[left], n[right] - position[right])
+            ok = ((100 + t) * rest >= t * (n[left] + n[right])) & (set_id[left] != set_id[right])
+            self.pairs.append(np.sort(np.stack([set_id[left[ok]], set_id[right[ok]]]), axis=0))
+        # as the smaller of two sets an entry needs n - position >= 2 t n / (100 + t)
+        early = (100 + t) * (n[at] - position[at]) >= 2 * t * n[at]
+        early |= (at == 0) & (self.last_early[3] == -1)
+        every = np.concatenate([self.last_early[:, None], self.rows[:, at]], axis=1)
+        nearest = np.maximum.accumulate(np.where(np.r_[True, early], np.arange(len(at) + 1), 0))
+        before = every[:, nearest[:-1]]
+        ok = long & (before[0] == shingle[at]) & (100 * before[1] >= t * n[at]) & (before[3] != set_id[at])
+        self.chains.append(np.stack([before[3, ok], set_id[at][ok]]))
+        self.last_early = every[:, nearest[-1]]
+        self.done = stop
+        if len(self.pairs) > 500:
+            self.pairs, self.chains = [_distinct(self.pairs)], [_distinct(self.chains)]
+
+
+def _distinct(pairs: list[np.ndarray]) -> np.ndarray:
+    return np.unique(np.concatenate([np.zeros((2, 0), np.int64), *pairs], axis=1), axis=1)
+
+
+def _list_links(threshold: int) -> Callable:
+    """Candidate pairs (kind 0), chained sets (1), and the two ends of each partition (2)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, first, carry = [], None, None
+        lists = _Lists(threshold)
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            shingle, n, position, set_id = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            # as the smaller of two sets: n - position >= 2 t n / (100 + t)
-            early = (100 + t) * (n - position) >= 2 * t * n
-            if first is None:
-                early[0] = True
-                first = (int(shingle[0]), int(n[0]), int(set_id[0]))
-            if carry is not None:
-                shingle, n, set_id = (np.r_[np.int64(x), y] for x, y in zip(carry, (shingle, n, set_id)))
-                early = np.r_[True, early]
-            nearest = np.maximum.accumulate(np.where(early, np.arange(len(n)), -1))
-            left, right = nearest[:-1], np.arange(1, len(n))
-            ok = (shingle[left] == shingle[right]) & (100 * n[left] >= t * n[right]) & (set_id[left] != set_id[right])
-            if ok.any():
-                links.append(np.unique(np.stack([set_id[left[ok]], set_id[right[ok]]]), axis=1))
-            carry = tuple(int(x[nearest[-1]]) for x in (shingle, n, set_id))
-            if len(links) > 64:
-                links = [np.unique(np.concatenate(links, axis=1), axis=1)]
-        pairs = np.unique(np.concatenate(links, axis=1), axis=1) if links else np.zeros((2, 0), np.int64)
-        none = np.zeros(pairs.shape[1], np.int64)
-        rows = [(pairs[0], pairs[1], none, none, np.ones(len(none), bool))]
-        if first is not None:
-            ends = np.array([first, carry], np.int64)
-            rows.append((ends[:, 2], np.array([0, 1]), ends[:, 0], ends[:, 1], np.zeros(2, bool)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                         ["a", "b", "shingle", "n", "edge"])
+            lists.add(np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+        lists.finish()
+        out = [np.stack([a, b, np.zeros_like(a), np.zeros_like(a), np.full_like(a, kind)])
+               for kind, (a, b) in enumerate((_distinct(lists.pairs), _distinct(lists.chains)))]
+        if lists.first is not None:
+            out += [np.array([[end[3]], [side], [end[0]], [end[1]], [2]])
+                    for side, end in enumerate((lists.first, lists.last_early))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)],
+                                         ["a", "b", "shingle", "n", "kind"])
     return run
 
 
@@ -226,19 +284,35 @@ def _solve(length: int, threshold: int) -> Callable:
     return run
 
 
-def _families(signatures: DataFrame, threshold: int) -> DataFrame:
+def _may_link(threshold: int):
+    """Whether the parity maps of two sets leave room for a link; a map of double size is folded first."""
+    words = F.least(F.size("bits_a"), F.size("bits_b"))
+
+    def folded(bits: str):
+        return F.when(F.size(bits) > words, F.zip_with(F.slice(bits, 1, words), F.slice(bits, words + 1, words),
+                                                       lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
+
+    differ = F.aggregate(F.zip_with(folded("bits_a"), folded("bits_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                         F.lit(0), lambda total, bits: total + bits)
+    return (100 + threshold) * differ <= (100 - threshold) * (F.col("n_a") + F.col("n_b"))
+
+
+def _families(signatures: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """``(id, component)``: sets that meet in a block of an index list, transitively."""
     spark = signatures.sparkSession
     entries = (signatures.where("n > 0").dropDuplicates(["set_id"])
                .select("n", "set_id", F.posexplode("head").alias("position", "shingle"))
                .select("shingle", F.col("n").cast("long"), F.col("position").cast("long"), "set_id")
                .repartitionByRange("shingle", "n", "set_id").sortWithinPartitions("shingle", "n", "set_id"))
-    links = stored(entries.mapInArrow(_list_links(threshold), "a long, b long, shingle long, n long, edge boolean"),
+    links = stored(entries.mapInArrow(_list_links(threshold), "a long, b long, shingle long, n long, kind long"),
                    "list-links")
     # two entries per partition: does a list go on from one partition to a later one?
-    ends = sorted((r.shingle, r.n, r.b, r.a) for r in links.where("NOT edge").collect())
+    ends = sorted((r.shingle, r.n, r.b, r.a) for r in links.where("kind = 2").collect())
     across = [(p[3], q[3]) for p, q in zip(ends, ends[1:]) if p[0] == q[0] and p[3] != q[3]]
-    joined = links.where("edge").select("a", "b")
+    maps = sets.select("set_id", "n", "bits")
+    pairs = (links.where("kind = 0").select("a", "b").distinct()
+             .join(maps.toDF("a", "n_a", "bits_a"), "a").join(maps.toDF("b", "n_b", "bits_b"), "b"))
+    joined = pairs.where(_may_link(threshold)).select("a", "b").unionByName(links.where("kind = 1").select("a", "b"))
     if across:
         joined = joined.unionByName(spark.createDataFrame(across, "a long, b long"))
     return connected_components(joined, "a", "b")
@@ -261,16 +335,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent(texts.select("text"), length))
     signatures = stored(texts.mapInArrow(_signatures(frequent, length, threshold),
-                                         "doc_id long, n long, set_id long, head array<long>"), "signatures")
+                                         "doc_id long, n long, set_id long, head array<long>, bits array<long>"), "signatures")
     sets = (signatures.where("n > 0").groupBy("set_id")
-            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n").alias("n")))
+            .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n").alias("n"),
+                 F.first("bits").alias("bits")))
 
-    families = stored(_families(signatures, threshold).withColumnsRenamed({"id": "set_id", "component": "family"})
-                      .join(sets, "set_id"), "families")
+    families = stored(_families(signatures, sets, threshold).withColumnsRenamed({"id": "set_id", "component": "family"})
+                      .join(sets.drop("bits"), "set_id"), "families")
     sizes = (families.groupBy("family").agg(F.sum("n").alias("total"), F.count("*").alias("members"))
              .select("family", F.greatest(F.ceil(F.col("total") / BLOCK_SHINGLES),
                                           F.ceil(F.col("members") / BLOCK_SETS)).alias("blocks")))
     load = families.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    divided = sizes.where("blocks > 1").limit(1).count() > 0
     tasks = max(spark.sparkContext.defaultParallelism, 4 * load // BLOCK_SHINGLES + 1)
     # block k of a large family meets every block: tiles (x, y) with x <= y
     tiles = (families.join(sizes, "family")
@@ -284,9 +360,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     solved = stored(tiles.join(texts, tiles["first_id"].eqNullSafe(texts["doc_id"])).drop("doc_id", "first_id")
                     .groupBy("task").applyInPandas(_solve(length, threshold), "set_id long, root long, links long"),
                     "links")
-    classes = connected_components(solved, "set_id", "root").withColumnRenamed("id", "set_id")
+    # the classes of an undivided family are complete; those of a divided one meet across its blocks
+    classes = (connected_components(solved, "set_id", "root").withColumnRenamed("id", "set_id") if divided
+               else solved.select("set_id", F.col("root").alias("component")))
     links = solved.groupBy("set_id").agg(F.sum("links").alias("links"))
-    labelled = (sets.join(classes, "set_id", "left").join(links, "set_id", "left")
+    labelled = (sets.drop("bits").join(classes, "set_id", "left").join(links, "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id"))
                 .withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
