@@ -19,7 +19,7 @@ WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 SEED = 17
 
-WORDS = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -66,7 +66,8 @@ def _with_taken(rows: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"size": WORDS, "mix_key": F.xxhash64(F.lit(SEED), "doc_id", "text")})
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return docs.withColumns({"size": words, "mix_key": F.xxhash64(F.lit(SEED), "doc_id", "text")})
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:

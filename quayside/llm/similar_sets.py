@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.spans import mix, shingle_sets
+from quayside.llm.spans import mix, shingle_sets, smaller
 from quayside.operators.components import connected_components
 from quayside.session import ship_package, stored
 from quayside.sources.tables import read_table
@@ -42,13 +42,14 @@ from quayside.sources.tables import read_table
 FREQUENT_SHINGLES = 200_000
 BLOCK_SHINGLES = 2_000_000
 BLOCK_SETS = 8_192
+MARK_BITS = 22
 NEAR = 32      # neighbours that an index list entry is paired with one by one
 
 
 def _repeated(length: int) -> Callable:
     """Shingles that occur in several texts of an Arrow batch, with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in smaller(batches):
             sets = [found for _, found in shingle_sets(batch.column(0), length)]
             shingles, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
             keep = counts > 1
@@ -92,7 +93,7 @@ def _signatures(frequent, length: int, threshold: int) -> Callable:
     """Per document its set size, fingerprint and the index shingles in their order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, ranks = frequent.value
-        for batch in batches:
+        for batch in smaller(batches):
             sizes, prints, heads, bits = [], [], [], []
             for _, found in shingle_sets(batch.column(1), length):
                 n = len(found)
@@ -318,6 +319,19 @@ def _families(signatures: DataFrame, sets: DataFrame, threshold: int) -> DataFra
     return connected_components(joined, "a", "b")
 
 
+def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out most texts whose ids are not wanted, before they are shuffled to an exact join.
+
+    Ids are hashed to 2 ** MARK_BITS marks, so the broadcast table has a fixed size.
+    """
+    mark = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS)
+    word, bit = F.shiftright(mark, 6), mark.bitwiseAND(F.lit(63)).cast("int")
+    marks = (wanted.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark"))
+             .groupBy("word").agg(F.bit_or("mark").alias("marks")))
+    return (texts.withColumn("word", word).join(F.broadcast(marks), "word")
+            .where(F.getbit("marks", bit) == 1).select(*texts.columns))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       length: int = 5, threshold: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for every row of ``docs``.
@@ -357,6 +371,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                      F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks)))
                      .otherwise(F.xxhash64("family", F.least("side", "other"), F.greatest("side", "other")))
                      .alias("task")))
+    texts = _marked(texts, tiles.select(F.col("first_id").alias("doc_id")))
     solved = stored(tiles.join(texts, tiles["first_id"].eqNullSafe(texts["doc_id"])).drop("doc_id", "first_id")
                     .groupBy("task").applyInPandas(_solve(length, threshold), "set_id long, root long, links long"),
                     "links")

@@ -112,6 +112,13 @@ def chunks(texts: pa.Array, table: np.ndarray = IDENTITY) -> Iterator[Chunk]:
         first = last
 
 
+def smaller(batches: Iterator[pa.RecordBatch], rows: int = 4000) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into smaller ones, for steps that hold several arrays per text."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def windows(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive word hashes (none if there are fewer words)."""
     n = len(words) - length + 1
