@@ -10,7 +10,7 @@ against what actually happened.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans.quotes import broker_key
+from quayside.session import work_dir
 from quayside.sources.tables import read_table
 
 CUTOFF = "2024-03-08 00:00:00"
@@ -59,7 +60,10 @@ def score_conversions(quotes: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     cut = F.lit(cutoff).cast("timestamp")
     train = features.where(F.col("quoted_at") < cut)
     scored = features.where(F.col("quoted_at") >= cut)
-    model = conversion_pipeline().fit(train)
+    # the stored copy has no training summary, which would tie the scoring tasks to this session
+    path = work_dir(quotes.sparkSession, "conversion-model")
+    conversion_pipeline().fit(train).write().save(path)
+    model = PipelineModel.load(path)
     return model.transform(scored).select("quote_id", vector_to_array("probability")[1].alias("p_convert"))
 
 

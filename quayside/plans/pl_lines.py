@@ -11,11 +11,11 @@ measured size allows, falling back to a skew-split sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import fields as fx
-from quayside.sinks.tables import append_counted
+from quayside.sinks.tables import append_by_name, append_counted
 from quayside.session import fresh_database
 from quayside.sources.tables import read_table, spread
 
@@ -142,22 +142,33 @@ def file_manifest(lines: DataFrame) -> DataFrame:
                     "first_bad_line"))
 
 
+def load_report(lines: DataFrame, rows_before: int) -> DataFrame:
+    """Per file, in the order of their first lines: load number, verdict, rows added and the table's total then.
+
+    Only this narrow table, a row per file, is put in one order.
+    """
+    parsed = parse_csv_lines(lines, keep=("line_id",))
+    files = (parsed.groupBy("file_name")
+             .agg(F.min("line_id").alias("first_line_id"), F.bool_or("bad").alias("bad"),
+                  F.count_if(~F.col("blank")).alias("n_records"))
+             .withColumn("rows_loaded", F.when(F.col("bad"), 0).otherwise(F.col("n_records"))))
+    order = Window.orderBy("first_line_id", "file_name")
+    return files.select("file_name", F.row_number().over(order).cast("bigint").alias("load_no"),
+                        F.when(F.col("bad"), "rejected").otherwise("loaded").alias("status"), "rows_loaded",
+                        (F.sum("rows_loaded").over(order.rowsBetween(Window.unboundedPreceding, 0)) + rows_before)
+                        .alias("table_total"))
+
+
 def csv_bulk_load(lines: DataFrame, table: str) -> DataFrame:
     """Load every file into ``table``, all or nothing per file, and report.
 
-    All loadable files go in one atomic append (created if missing). The
-    report has one row per file: its status, the rows it added, and the
-    table's total row count after the load.
+    All loadable files go in one atomic append (created if missing). The report
+    (see ``load_report``) is kept as a table of its own, named after ``table`` with
+    ``_loads`` behind it, and returned.
     """
-    rows = csv_load_rows(lines)
-    loaded, total = append_counted(rows.select(*fx.PL_COLUMNS), table)
-    report = (file_manifest(lines)
-              .join(rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("loaded_rows")),
-                    "file_name", "left")
-              .select("file_name", "status",
-                      F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
-                      F.lit(total).alias("total_rows")))
-    return report
+    loaded, total = append_counted(csv_load_rows(lines).select(*fx.PL_COLUMNS), table)
+    append_by_name(load_report(lines, total - loaded), f"{table}_loads")
+    return lines.sparkSession.table(f"{table}_loads")
 
 
 def duplicate_files(lines: DataFrame) -> DataFrame:
@@ -240,6 +251,13 @@ def csv_bulk_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def load_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all P&L files on top of the P&L table's rows and report each file's load."""
+    table = f"{fresh_database(spark, 'pl_report')}.pl"
+    append_by_name(read_table(spark, tables_dir, "pl_loaded"), table)
+    return csv_bulk_load(spread(read_table(spark, tables_dir, "pl_lines")), table)
+
+
 def load_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the P&L files, then count and total the loaded rows per job."""
     loaded = csv_bulk_load_query(spark, tables_dir)

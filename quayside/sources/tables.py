@@ -21,11 +21,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def table_scan(spark: SparkSession, tables_dir: str, name: str = "quote_seed") -> DataFrame:
-    """Every row of a named table, names, order, types and nested values unchanged."""
-    return read_table(spark, tables_dir, name)
-
-
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a small input over all cores before CPU-heavy per-row parsing.
 

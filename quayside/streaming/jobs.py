@@ -19,8 +19,10 @@ stop, and can be restarted at any time.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -81,6 +83,41 @@ def ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
                .option("checkpointLocation", checkpoint), until_drained)
 
 
+class _Taken(Exception):
+    """Ends a run that has its batch; the next batch stays unacknowledged."""
+
+
+def take_batch(spark: SparkSession, source: str, sink: str, checkpoint: str, time_limit: float = 30.0,
+               files_per_batch: int | None = None) -> int | None:
+    """Take the next non-empty batch of deliveries whole, acknowledge it and end; its run number, from 1.
+
+    Returns None if nothing arrives within ``time_limit`` seconds. The batch is written to a folder
+    of its own before its progress is committed, and written again if a crash comes in between.
+    """
+    taken: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if taken:
+            raise _Taken
+        batch.write.mode("overwrite").parquet(f"{sink}/run_no={batch_id + 1}")
+        taken.append(batch_id + 1)
+
+    query = (message_stream(spark, source, files_per_batch).writeStream.foreachBatch(write)
+             .trigger(processingTime="2 seconds").option("checkpointLocation", checkpoint).start())
+    deadline = time.monotonic() + time_limit
+    try:
+        # a batch is committed when its progress is reported, or when the next one is offered
+        while query.isActive and not any(p["numInputRows"] for p in query.recentProgress):
+            if not taken and time.monotonic() > deadline and not query.status["isTriggerActive"]:
+                break
+            query.awaitTermination(0.1)
+    except StreamingQueryException:
+        if not taken:
+            raise
+    query.stop()
+    return taken[0] if taken else None
+
+
 def passthrough(spark: SparkSession, source: str, sink: str, checkpoint: str,
                 make_function: Callable[[], LifecycleFunction] = LifecycleFunction,
                 files_per_batch: int | None = None, until_drained: bool = True) -> StreamingQuery:
@@ -218,14 +255,17 @@ def approx_quotes_per_hour(spark: SparkSession, source: str, sink: str, checkpoi
 
 def sessions(spark: SparkSession, source: str, sink: str, checkpoint: str, gap: str = "30 minutes",
              files_per_batch: int | None = None, until_drained: bool = True) -> StreamingQuery:
-    """Per ordering key, sessions of messages separated by ``gap`` of silence (publish time)."""
+    """Per ordering key, sessions of messages separated by ``gap`` of silence or more (publish time).
+
+    Session windows that only touch are merged, so the window is a microsecond shorter than the gap.
+    """
     use_disk_state(spark)
     messages = (message_stream(spark, source, files_per_batch).dropDuplicates(["message_id"])
                 .where(F.col("ordering_key") != ""))
-    result = (messages.groupBy("ordering_key", F.session_window("publish_time", gap))
+    result = (messages.groupBy("ordering_key", F.session_window("publish_time", f"{gap} -1 microseconds"))
               .agg(F.count(F.lit(1)).alias("n_messages"))
               .select("ordering_key", F.col("session_window.start").alias("session_start"),
-                      F.col("session_window.end").alias("session_end"), "n_messages"))
+                      (F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "n_messages"))
     return _complete_to_folder(result, sink, checkpoint, until_drained)
 
 
