@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 50_000
+ROWS_PER_RANGE = 5_000
 
 
 def ranges_for(n_rows: int) -> int:
