@@ -48,32 +48,35 @@ def decode_fields(data: Column) -> Column:
     text as a timestamp, NULL if absent or unparsable.
     """
     text = data.cast("string")
-    doc = F.call_function("try_parse_json", text)
+    doc = F.call_function("try_parse_json", F.when(is_utf8(data) & (F.length(data) > 0), text))
+    # the lambda's argument is evaluated once, so each payload is parsed once for all its fields
+    return F.transform(F.array(doc), _event_fields)[0]
+
+
+def _event_fields(doc: Column) -> Column:
+    """The fields of a parsed payload, NULL when it isn't a quote event."""
     quote_id = _field(doc, "quote_id")
-    event = _field(doc, "event")
     premium = _field(doc, "premium")
     premium_type = _type_of(premium)
+    premium_text = F.call_function("try_variant_get", premium, F.lit("$"), F.lit("string"))
     premium_value = (F.when(premium_type.isin("BIGINT", "DOUBLE") | premium_type.startswith("DECIMAL"),
                             F.call_function("try_variant_get", premium, F.lit("$"), F.lit("double")))
-                     .when((premium_type == "STRING")
-                           & F.call_function("variant_get", premium, F.lit("$"), F.lit("string")).rlike(DECIMAL_STRING),
-                           F.call_function("try_variant_get", premium, F.lit("$"), F.lit("string")).try_cast("double")))
+                     .when((premium_type == "STRING") & premium_text.rlike(DECIMAL_STRING),
+                           premium_text.try_cast("double")))
 
     def text_field(name: str) -> Column:
         value = _field(doc, name)
         return F.when(_type_of(value) == "STRING", F.call_function("variant_get", value, F.lit("$"), F.lit("string")))
 
-    event_time_text = text_field("event_time")
-    ok = (data.isNotNull() & (F.length(data) > 0) & is_utf8(data) & doc.isNotNull()
-          & _type_of(doc).startswith("OBJECT") & (_type_of(quote_id) == "BIGINT") & (_type_of(event) == "STRING"))
-    decoded = F.struct(
+    ok = (doc.isNotNull() & _type_of(doc).startswith("OBJECT") & (_type_of(quote_id) == "BIGINT")
+          & (_type_of(_field(doc, "event")) == "STRING"))
+    return F.when(ok, F.struct(
         F.call_function("variant_get", quote_id, F.lit("$"), F.lit("bigint")).alias("quote_id"),
-        F.call_function("variant_get", event, F.lit("$"), F.lit("string")).alias("event"),
+        text_field("event").alias("event"),
         premium_value.alias("premium"),
         text_field("currency").alias("currency"),
-        event_time_text.try_cast("timestamp").alias("event_time"),
-        text_field("channel").alias("channel"))
-    return F.when(ok, decoded)
+        text_field("event_time").try_cast("timestamp").alias("event_time"),
+        text_field("channel").alias("channel")))
 
 
 def payload_class(data: Column) -> Column:

@@ -23,13 +23,12 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """One row per file with its header names, records and parse status."""
+    """One row per file with its header names and records."""
     records = csv.split_records(F.col("body"))
     parsed = spread(files).select("file_id", csv.has_bom(F.col("body")).alias("has_bom"), records.alias("_records"))
     header = F.element_at(F.col("_records"), 1)
     return parsed.select(
         "file_id", "has_bom",
-        csv.parsed_completely(F.col("_records")).alias("complete"),
         header.alias("header_text"),
         csv.header_names(header).alias("names"),
         csv.data_records(F.col("_records")).alias("records"))
@@ -38,13 +37,12 @@ def parse_files(files: DataFrame) -> DataFrame:
 def record_rows(parsed: DataFrame, keep=None) -> DataFrame:
     """One row per data record: file_id, 1-based record_no, names and field values.
 
-    Only completely parsed files (and those meeting ``keep``) contribute. The
-    condition is applied inside the explode rather than as a filter, so the
-    parsing it depends on stays in the parallel stage.
+    Only files that meet ``keep`` contribute. The condition is applied inside
+    the explode rather than as a filter, so the parsing it depends on stays in
+    the parallel stage.
     """
-    condition = F.col("complete") if keep is None else F.col("complete") & keep
-    return (parsed.select("file_id", "names",
-                          F.posexplode(F.when(condition, F.col("records"))).alias("pos", "record"))
+    records = F.col("records") if keep is None else F.when(keep, F.col("records"))
+    return (parsed.select("file_id", "names", F.posexplode(records).alias("pos", "record"))
             .select("file_id", (F.col("pos") + 1).cast("int").alias("record_no"), "names",
                     csv.record_fields(F.col("record")).alias("fields")))
 
@@ -97,31 +95,28 @@ def header_scan(files: DataFrame) -> DataFrame:
 def union_by_name(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Records of all files with the six expected names, aligned by name.
 
-    Returns ``(records, skipped)``; ``skipped`` lists the files left out and why.
+    Returns ``(records, skipped)``; ``skipped`` lists the files with other headers.
     """
     parsed = parse_files(files)
-    usable = header_is_expected(F.col("names")) & F.col("complete")
+    usable = header_is_expected(F.col("names"))
     rows = record_rows(parsed, keep=usable)
     records = rows.select("file_id", "record_no",
                           *[csv.value_by_name(F.col("names"), F.col("fields"), c).alias(c)
                             for c in csv.TXN_COLUMNS])
     skipped = parsed.where(~usable).select(
-        "file_id", F.when(~F.col("complete"), F.lit("malformed quoting"))
-        .otherwise(F.lit("unexpected header")).alias("reason"), F.col("header_text").alias("header"))
+        "file_id", F.lit("unexpected header").alias("reason"), F.col("header_text").alias("header"))
     return records, skipped
 
 
-def first_per_txn(records: DataFrame) -> DataFrame:
-    """Each transaction id once: the first record by (file_id, record_no).
+def first_per_txn(records: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of each transaction once: its first record by (file_id, record_no).
 
-    Rows without a txn_id are kept as they are. ``min_by`` is map-side
+    A record without a txn_id is a transaction of its own. ``min_by`` is map-side
     combined, so a repeated id costs one partial row per task.
     """
-    cols = [c for c in records.columns]
-    keyed = (records.where(F.col("txn_id").isNotNull()).groupBy("txn_id")
-             .agg(F.min_by(F.struct(*cols), F.struct("file_id", "record_no")).alias("r"))
-             .select("r.*"))
-    return keyed.unionByName(records.where(F.col("txn_id").isNull()))
+    place = F.struct("file_id", "record_no")
+    return (records.groupBy("txn_id", F.when(F.col("txn_id").isNull(), place).alias("_own"))
+            .agg(F.min_by(F.struct(*columns), place).alias("r")).select("r.*"))
 
 
 def plain_amount(amount) -> F.Column:
@@ -139,7 +134,7 @@ def txn_date(text_col: str) -> F.Column:
 
 def daily_totals(records: DataFrame) -> DataFrame:
     """Per day and currency, the number of transactions and their exact total."""
-    once = first_per_txn(records)
+    once = first_per_txn(records, ["txn_date", "currency", "amount"])
     currency = F.nullif(F.upper(F.regexp_replace("currency", r"^\s+|\s+$", "")), F.lit(""))
     valued = once.select(txn_date("txn_date").alias("txn_date"), currency.alias("currency"),
                          plain_amount("amount").alias("amount"))
@@ -159,7 +154,7 @@ def duplicate_txn_ids(records: DataFrame) -> DataFrame:
 
 def account_activity(records: DataFrame) -> DataFrame:
     """Per account: transactions, those with a plain amount, and their net total."""
-    once = first_per_txn(records).where(F.col("account_no").isNotNull())
+    once = first_per_txn(records, ["account_no", "amount"]).where(F.col("account_no").isNotNull())
     amount = plain_amount("amount")
     return (once.groupBy("account_no")
             .agg(F.count(F.lit(1)).alias("n_txn"), F.count(amount).alias("n_valued"),

@@ -5,13 +5,12 @@ bodies) is split into records and fields entirely inside the JVM:
 
 * quoted fields may hold commas, doubled quotes and line breaks;
 * records end at LF or CRLF; blank lines are skipped;
-* a leading byte-order mark is not part of the first column name.
+* a leading byte-order mark is not part of the first column name;
+* a quote that does not enclose a whole field is text, so ``5" pipe`` is a value
+  and a quote that is never closed reaches no further than its own field.
 
-One regular-expression pass marks the end of every record with a control
-character (anchored with ``\\G`` so it never resynchronises inside a quoted
-field), ``split`` then yields the records and a second pattern the fields.
-A file whose quoting is malformed is detected, not guessed at: its marked
-text does not end in a record terminator.
+One regular expression finds the records (anchored with ``\\G``, so it never starts inside
+a quoted field) and a second one the fields of a record.
 """
 
 from __future__ import annotations
@@ -20,13 +19,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BOM = "﻿"
-RECORD_END = "\u0001"
 
-# A quoted field, or unquoted text without quote, comma or line break
+# A quoted field, or text without comma or line break
 # (a carriage return not followed by a line feed is kept as text).
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?:[^",\r\n]|\r(?!\n))*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_MARK_RECORDS = rf"\G({_RECORD})(?:\r?\n|\z)"
+_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+_RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _FIELD_AT_SEPARATOR = rf"(?<=^|,)({_FIELD})"
 
 # The six columns of a transaction file, in their usual order.
@@ -42,18 +39,8 @@ def has_bom(body: Column) -> Column:
 
 
 def split_records(body: Column) -> Column:
-    """All records of a file body, blank ones included, header first.
-
-    The last element is the unparsed remainder: empty unless quoting is
-    malformed (see ``parsed_completely``).
-    """
-    marked = F.regexp_replace(strip_bom(body), _MARK_RECORDS, "$1" + RECORD_END)
-    return F.split(marked, RECORD_END, -1)
-
-
-def parsed_completely(records: Column) -> Column:
-    """True when the whole body was consumed as CSV records."""
-    return F.element_at(records, -1) == ""
+    """All records of a file body, blank ones included, header first."""
+    return F.regexp_extract_all(strip_bom(body), F.lit(_RECORD), 1)
 
 
 def data_records(records: Column) -> Column:
@@ -67,15 +54,10 @@ def record_fields(record: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
-def record_fields_keep_empty(record: Column) -> Column:
-    """Field values of one record with empty values kept as empty strings."""
-    raw = F.regexp_extract_all(record, F.lit(_FIELD_AT_SEPARATOR), 1)
-    return F.transform(raw, _unquote_keep_empty)
-
-
 def _unquote_keep_empty(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - F.lit(2))
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _unquote(field: Column) -> Column:

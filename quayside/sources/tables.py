@@ -27,8 +27,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A table that fits in one file split is scanned by one task; parsing it
     there would leave the other cores idle. When the scan has fewer
     partitions than the cluster's default parallelism, rows are dealt out
-    round-robin. Large inputs already have enough splits and pass through
-    untouched, so this never adds a shuffle at scale.
+    round-robin, which shuffles them once; inputs with enough splits pass
+    through untouched. Only the placement of rows changes, never the result.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:

@@ -43,6 +43,25 @@ def test_records_as_json_match_csv_module(spark):
     assert got == expected
 
 
+def test_stray_quotes_and_control_characters_are_text(spark):
+    # Made-up file: an inch sign, a control character, text after a closing quote, a quote that is never closed.
+    body = ('txn_id,account_no,txn_date,amount,currency,narrative\nT1,A1,2024-03-01,1,GBP,5" pipe\n'
+            'T2,A1,2024-03-01,2,GBP,a\u0001b\nT3,A1,2024-03-01,3,GBP,"so" called\n'
+            'T4,A1,2024-03-01,4,GBP,"open\nT5,A1,2024-03-01,5,GBP,"a, b"\n')
+    rows = T.header_scan(spark.createDataFrame([(1, body)], "file_id BIGINT, body STRING")).collect()
+    assert {r.txn_id: r.narrative for r in rows} == {
+        "T1": '5" pipe', "T2": "a\u0001b", "T3": '"so" called', "T4": '"open', "T5": "a, b"}
+
+
+def test_first_record_of_a_transaction_counts(spark):
+    records = spark.createDataFrame(
+        [(2, 1, "T1", "A", "9"), (1, 2, "T1", "A", "1"), (1, 3, None, "A", "2"), (1, 4, None, "A", "2"),
+         (1, 5, "T2", None, "5"), (3, 1, "T3", "B", "n/a")],
+        "file_id BIGINT, record_no INT, txn_id STRING, account_no STRING, amount STRING")
+    got = {r.account_no: (r.n_txn, r.n_valued, r.net_amount) for r in T.account_activity(records).collect()}
+    assert got == {"A": (3, 3, 5), "B": (1, 0, None)}
+
+
 def test_union_by_name_aligns_and_skips(spark):
     records, skipped = T.union_by_name(_files(spark))
     rows = {(r.file_id, r.record_no): r for r in records.collect()}
