@@ -1,15 +1,13 @@
-"""Skew-safe ranking: top-k per group and exact order statistics per group.
+"""Skew-safe ranking: top-k, exact order statistics and running maxima per group.
 
-A plain ``row_number() OVER (PARTITION BY g ORDER BY v)`` sends every row of
-a group to one task, which fails when one key holds a third of the data.
-The operators here never do that:
+A plain window over a group sends every row of the group to one task, which
+fails when one key holds a third of the data. The operators here never do that:
 
 * ``top_k_per_group`` ranks first within (group, salt) sub-groups, keeps at
   most k rows of each, then ranks the few survivors per group.
-* ``kth_smallest_per_group`` finds the exact k-th value of each group by
-  bracketing it with a mergeable quantile sketch (partial aggregation), then
-  ranking only the rows inside the bracket. Groups whose bracket misses are
-  recomputed exactly, so the answer never depends on the sketch.
+* ``kth_smallest_per_group`` and ``earlier_maximum`` cut the ordered rows into
+  ranges of bounded size, sum up each range of a group, and carry the sums
+  over to the later ranges; a window then spans one range only.
 """
 
 from __future__ import annotations
@@ -17,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.session import stored
+
 DEFAULT_SALTS = 64
 
 
@@ -39,65 +39,64 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
             .where(F.col(rank_col) <= k))
 
 
-def kth_smallest_per_group(df: DataFrame, group_cols: list[str], value: str,
-                           quantile: float, accuracy: int = 20000) -> DataFrame:
+def _in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """The rows in ranges of about equal size, numbered in order in ``_range``.
+
+    They are written to the shared folder, so every later step sees the same ranges.
+    """
+    return stored(df.repartitionByRange(*order_cols).withColumn("_range", F.spark_partition_id()), "ranges")
+
+
+def _join_ranges(rows: DataFrame, ranges: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Add the columns of ``ranges`` to the rows of the same group and range; NULL is a group too."""
+    keys = [*group_cols, "_range"]
+    other = ranges.withColumnsRenamed({c: f"_of_{c}" for c in keys})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys]
+    return rows.join(other, same).drop(*[f"_of_{c}" for c in keys])
+
+
+def kth_smallest_per_group(df: DataFrame, group_cols: list[str], value: str, quantile: float) -> DataFrame:
     """Exact value at 1-based rank ``k = ceil(quantile * n)`` in each group.
 
     ``value`` must hold no NULL or NaN. Returns per group: ``n``, ``k``,
     ``kth`` (the value at rank k), ``below`` (rows strictly smaller) and
-    ``below_sum`` (their sum), which is what tail statistics need.
-
-    Step 1 sketches each group's ``quantile`` ± a margin with
-    ``percentile_approx`` (mergeable, map-side combined). Step 2 counts rows
-    below the lower bracket and ranks only rows inside it; the bracket holds
-    about ``4 / accuracy`` of a group's rows. Groups whose bracket does not
-    contain rank k are answered by an exact rank over that group alone.
+    ``below_sum`` (their sum, NULL if there are none), which is what tail
+    statistics need. Equal values are counted together first, so ties take one row.
+    """
+    counted = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_rows"))
+    placed = _in_ranges(counted, [*group_cols, value])
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = (placed.groupBy(*group_cols, "_range")
+              .agg(F.sum("_rows").alias("_here"), F.sum(F.col(value) * F.col("_rows")).alias("_sum"))
+              .select(*group_cols, "_range", "_here", F.sum("_here").over(group).alias("n"),
+                      F.coalesce(F.sum("_here").over(earlier), F.lit(0)).alias("_skipped"),
+                      F.sum("_sum").over(earlier).alias("_skipped_sum"))
+              .withColumn("k", _exact_ceil(F.col("n"), quantile))
+              .where("_skipped < k AND k <= _skipped + _here").drop("_here"))
+    smaller = group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (_join_ranges(placed, wanted, group_cols)
+            .select(*group_cols, "n", "k", F.col(value).alias("kth"), "_rows",
+                    (F.col("_skipped") + F.coalesce(F.sum("_rows").over(smaller), F.lit(0))).alias("below"),
+                    _nullsafe_add(F.col("_skipped_sum"), F.sum(F.col(value) * F.col("_rows")).over(smaller))
+                    .alias("below_sum"))
+            .where("below < k AND k <= below + _rows").drop("_rows"))
+
+
+def earlier_maximum(df: DataFrame, group_cols: list[str], order_cols: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among the earlier rows of the same group (NULL if there is none).
+
+    ``order_cols`` must order the rows of a group without ties. With no
+    ``group_cols`` all rows are one group.
     """
-    margin = 2.0 / accuracy
-    lo_q = max(0.0, quantile - margin)
-    hi_q = min(1.0, quantile + margin)
-    k_col = "k"
-    bounds = (df.groupBy(*group_cols)
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx(value, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias("_b"))
-              .select(*group_cols, "n", _exact_ceil(F.col("n"), quantile).alias(k_col),
-                      F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")))
-    tagged = df.select(*group_cols, value).join(bounds, group_cols)
-    stats = (tagged.groupBy(*group_cols)
-             .agg(F.first("n").alias("n"), F.first(k_col).alias(k_col),
-                  F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
-                  F.count_if(F.col(value) < F.col("_lo")).alias("_below_lo"),
-                  F.sum(F.when(F.col(value) < F.col("_lo"), F.col(value))).alias("_below_lo_sum"),
-                  F.count_if((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).alias("_inside")))
-    hit = (F.col("_below_lo") < F.col(k_col)) & (F.col("_below_lo") + F.col("_inside") >= F.col(k_col))
-    good = stats.where(hit)
-    missed = stats.where(~hit).select(*group_cols, "n", k_col)
-
-    inside = (tagged.drop("n", k_col).join(good.select(*group_cols, "n", k_col, "_below_lo", "_below_lo_sum"),
-                                           group_cols)
-              .where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))))
-    good_answer = _pick_kth(inside, group_cols, value, k_col, offset="_below_lo", offset_sum="_below_lo_sum")
-
-    exact_rows = df.select(*group_cols, value).join(missed, group_cols)
-    exact_answer = _pick_kth(exact_rows.withColumn("_z", F.lit(0)).withColumn("_zs", F.lit(None).cast("double")),
-                             group_cols, value, k_col, offset="_z", offset_sum="_zs")
-    return good_answer.unionByName(exact_answer)
-
-
-def _pick_kth(rows: DataFrame, group_cols: list[str], value: str, k_col: str,
-              offset: str, offset_sum: str) -> DataFrame:
-    w = Window.partitionBy(*group_cols).orderBy(F.col(value))
-    ranked = rows.withColumn("_rank", F.row_number().over(w) + F.col(offset))
-    kth = ranked.where(F.col("_rank") == F.col(k_col)).select(*group_cols, "n", k_col, F.col(value).alias("kth"),
-                                                              offset, offset_sum)
-    below = (ranked.join(kth.select(*group_cols, F.col("kth")), group_cols)
-             .groupBy(*group_cols)
-             .agg(F.count_if(F.col(value) < F.col("kth")).alias("_in_below"),
-                  F.sum(F.when(F.col(value) < F.col("kth"), F.col(value))).alias("_in_below_sum")))
-    return (kth.join(below, group_cols, "left")
-            .select(*group_cols, "n", k_col, "kth",
-                    (F.col(offset) + F.coalesce("_in_below", F.lit(0))).alias("below"),
-                    _nullsafe_add(F.col(offset_sum), F.col("_in_below_sum")).alias("below_sum")))
+    placed = _in_ranges(df, [*group_cols, *order_cols])
+    ranges = placed.groupBy(*group_cols, "_range").agg(F.max(value).alias("_max"))
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.select(*group_cols, "_range", F.max("_max").over(before).alias("_carried"))
+    within = (Window.partitionBy(*group_cols, "_range").orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (_join_ranges(placed, carried, group_cols)
+            .withColumn(name, F.greatest("_carried", F.max(value).over(within))).drop("_range", "_carried"))
 
 
 def _exact_ceil(n: Column, fraction: float) -> Column:

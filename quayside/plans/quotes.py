@@ -97,8 +97,12 @@ def amplified_rows(seed_rows: DataFrame, key_col: str, copies: int = AMPLIFY_COP
 
 def amplify_table(seed_rows: DataFrame, target: str, key_col: str, copies: int = AMPLIFY_COPIES,
                   seed: int = DEFAULT_SEED) -> DataFrame:
-    """Append all copies to ``target`` in one write; returns the appended rows (lazy)."""
-    rows = amplified_rows(seed_rows, key_col, copies, seed)
+    """Append all copies to ``target`` in one write; returns the appended rows (lazy).
+
+    The seed is dealt out first, so that a task writes about as much as a scan task reads.
+    """
+    dealt = seed_rows.repartition(max(1, copies * seed_rows.rdd.getNumPartitions()))
+    rows = amplified_rows(dealt, key_col, copies, seed)
     append_by_name(rows, target)
     return rows
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import draws
 from quayside.operators.components import link_components
-from quayside.operators.ranking import kth_smallest_per_group, top_k_per_group
+from quayside.operators.ranking import earlier_maximum, kth_smallest_per_group, top_k_per_group
 
 
 def _groups(seed=3):
@@ -24,7 +24,7 @@ def _groups(seed=3):
 def test_kth_smallest_matches_sorting(spark):
     rows = _groups()
     df = spark.createDataFrame(rows, "g STRING, id BIGINT, v DOUBLE")
-    got = {r.g: r for r in kth_smallest_per_group(df, ["g"], "v", 0.01, accuracy=200).collect()}
+    got = {r.g: r for r in kth_smallest_per_group(df, ["g"], "v", 0.01).collect()}
     by_group = {}
     for g, _, v in rows:
         by_group.setdefault(g, []).append(v)
@@ -39,6 +39,22 @@ def test_kth_smallest_matches_sorting(spark):
             assert got[g].below_sum == sum(below) or math.isclose(got[g].below_sum, sum(below), rel_tol=1e-9)
 
 
+def test_earlier_maximum_matches_a_loop(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice(["hot", "hot", "a", None]), i, rng.choice([None, rng.randint(0, 10 ** 6)])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g STRING, i BIGINT, v BIGINT").repartition(5)
+    for groups in (["g"], []):
+        seen, expected = {}, {}
+        for g, i, v in rows:
+            key = g if groups else 0
+            expected[i] = seen.get(key)
+            seen[key] = v if seen.get(key) is None else max(seen[key], v if v is not None else seen[key])
+        got = earlier_maximum(df, groups, ["i"], "v", "before")
+        assert got.columns == ["g", "i", "v", "before"]
+        assert {r.i: r.before for r in got.collect()} == expected
+    assert earlier_maximum(df.limit(0), ["g"], ["i"], "v", "before").collect() == []
+
+
 def test_top_k_matches_sorting(spark):
     rows = _groups(5)
     df = spark.createDataFrame(rows, "g STRING, id BIGINT, v DOUBLE")
