@@ -23,16 +23,19 @@ import time
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions import payload
+from quayside.operators.ranking import earlier_maximum
 from quayside.operators.udf import LifecycleFunction, run_with_lifecycle
+from quayside.session import work_dir
 
 ENVELOPE_DDL = ("message_id STRING, ordering_key STRING, publish_time TIMESTAMP, "
                 "attributes MAP<STRING, STRING>, data BINARY")
 ENVELOPE = ["message_id", "ordering_key", "publish_time", "attributes", "data"]
+DELIVERY_DDL = "delivery_id BIGINT, received_at TIMESTAMP, ordering_key STRING, publish_time TIMESTAMP"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -208,9 +211,12 @@ def enrich_with_quotes(spark: SparkSession, source: str, quotes: DataFrame, sink
 # --- aggregations over event time -----------------------------------------------
 
 def _complete_to_folder(result: DataFrame, sink: str, checkpoint: str, until_drained: bool) -> StreamingQuery:
-    """Write a complete-mode result; each batch replaces the folder with the full current answer."""
+    """Write a complete-mode result; each batch adds the full current answer as a version folder.
+
+    Read it with ``latest_version``: a crash during a write leaves the version before it.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.mode("overwrite").parquet(f"{sink}/v={batch_id}")
 
     return run(result.writeStream.outputMode("complete").foreachBatch(write)
                .option("checkpointLocation", checkpoint), until_drained)
@@ -331,9 +337,7 @@ def late_events(spark: SparkSession, source: str, sink: str, checkpoint: str, ma
 
     The mark is the greatest event time among earlier first deliveries (in
     arrival order) of decodable messages with an event time. Arrival order
-    is (batch id, position in the batch); micro-batches are bounded by
-    ``files_per_batch``, so the in-batch running maximum is a bounded
-    ordered scan. The mark at the end of each batch and the ids seen so far
+    is (batch id, position in the batch). The mark at the end of each batch and the ids seen so far
     are stored per batch id, so a replayed batch recomputes the same answer.
     """
     stream = message_stream(spark, source, files_per_batch)
@@ -356,8 +360,7 @@ def late_events(spark: SparkSession, source: str, sink: str, checkpoint: str, ma
                   .select("message_id", "_pos", F.col("d.event_time").alias("event_time")))
         prior = (marks.agg(F.max("mark").alias("mark")) if marks is not None
                  else spark.createDataFrame([(None,)], "mark TIMESTAMP"))
-        ordered = Window.orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-        with_mark = (events.withColumn("_in_batch", F.max("event_time").over(ordered))
+        with_mark = (earlier_maximum(events, [], ["_pos"], "event_time", "_in_batch")
                      .crossJoin(F.broadcast(prior))
                      .withColumn("high_water", F.greatest("_in_batch", "mark")))
         late = with_mark.where(F.col("event_time") < F.col("high_water") - lag_seconds).select(
@@ -384,3 +387,56 @@ def _read_versions_before(spark: SparkSession, folder: str, batch_id: int) -> Da
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 paths.append(status.getPath().toString())
     return spark.read.parquet(*paths) if paths else None
+
+
+# --- lag behind publish order, per ordering key ------------------------------------------
+
+def land_deliveries(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                    files_per_batch: int | None = None, until_drained: bool = True) -> StreamingQuery:
+    """Land the receipt log of the feed in a Parquet folder table, exactly once, in whatever order it comes."""
+    reader = spark.readStream.schema(DELIVERY_DDL).format("parquet")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return run(reader.load(source).writeStream.format("parquet").option("path", sink)
+               .option("checkpointLocation", checkpoint), until_drained)
+
+
+def ordering_key_lag(deliveries: DataFrame) -> DataFrame:
+    """Per ordering key, how many deliveries came after a later-published one, and how far they lagged.
+
+    Deliveries arrive in the order of ``received_at``, then ``delivery_id``. The lag of a late one
+    is the latest ``publish_time`` that arrived before it, minus its own.
+    """
+    marked = earlier_maximum(deliveries.select("ordering_key", "received_at", "delivery_id", "publish_time"),
+                             ["ordering_key"], ["received_at", "delivery_id"], "publish_time", "newest")
+    lag = F.when(F.col("newest") > F.col("publish_time"), F.unix_micros("newest") - F.unix_micros("publish_time"))
+    return (marked.withColumn("lag", lag).groupBy("ordering_key")
+            .agg(F.count(F.lit(1)).alias("n_deliveries"), F.count("lag").alias("n_late"),
+                 F.sum("lag").alias("total"), F.max("lag").alias("longest"))
+            .select("ordering_key", "n_deliveries", "n_late",
+                    F.when(F.col("n_late") > 0, F.col("total") / (F.col("n_late") * 1e6)).alias("mean_lag_seconds"),
+                    (F.col("longest") / 1e6).alias("max_lag_seconds")))
+
+
+def ordering_key_lag_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag per ordering key over the receipt log, read as a stream."""
+    root = work_dir(spark, "delivery-lag")
+    # the braces make the path a pattern: the file stream source takes a table of a single file only as one
+    land_deliveries(spark, f"{tables_dir}/{{deliveries.parquet}}", f"{root}/landed", f"{root}/checkpoint")
+    return ordering_key_lag(spark.read.parquet(f"{root}/landed"))
+
+
+# The same lags as SQL (DuckDB dialect) over the table ``deliveries``.
+ORDERING_KEY_LAG_SQL = """
+WITH marked AS (
+    SELECT ordering_key, publish_time,
+           max(publish_time) OVER (PARTITION BY ordering_key ORDER BY received_at, delivery_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    FROM deliveries),
+lags AS (
+    SELECT ordering_key, CASE WHEN newest > publish_time THEN epoch_us(newest) - epoch_us(publish_time) END AS lag
+    FROM marked)
+SELECT ordering_key, count(*) AS n_deliveries, count(lag) AS n_late,
+       sum(lag)::DOUBLE / nullif(count(lag), 0) / 1e6 AS mean_lag_seconds, max(lag) / 1e6 AS max_lag_seconds
+FROM lags GROUP BY ordering_key
+"""

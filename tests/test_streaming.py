@@ -62,3 +62,32 @@ def test_quote_status_is_idempotent_latest(spark, tmp_path):
     jobs.quote_status(spark, source, table, ck, files_per_batch=1)
     got = {r.quote_id: (r.event, r.message_id) for r in jobs.latest_version(spark, table).collect()}
     assert got == {7: ("d", "m4"), 8: ("e", "m5")}
+
+
+def test_late_events_against_a_loop(spark, tmp_path):
+    source, sink, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(source)
+    # Made-up events by minute; m3 is redelivered later, when it would be late.
+    minutes = [0, 30, 19, 20, 60, 49, None, 50, 5]
+    rows = []
+    for i, minute in enumerate(minutes):
+        when = "" if minute is None else f', "event_time": "2024-03-01T{minute // 60:02d}:{minute % 60:02d}:00Z"'
+        rows.append((f"m{i}", "", None, {}, f'{{"quote_id": 1, "event": "e"{when}}}'.encode()))
+    _write_batch(spark, source, rows[:4], 1)
+    _write_batch(spark, source, [*rows[4:], rows[3]], 2)
+    jobs.late_events(spark, source, sink, ck)
+    got = {r.message_id: r.lag_seconds for r in spark.read.parquet(f"{sink}/batch=*").collect()}
+    assert got == {"m2": 660, "m5": 660, "m8": 3300}
+
+
+def test_landed_deliveries_give_the_same_lags_after_a_restart(spark, tmp_path):
+    source, sink, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # Made-up receipts as (id, received, key, published) in seconds; they are read out of order, some received together.
+    rows = [(1, 0, "a", 10), (2, 0, "a", 8), (3, 5, "a", 9), (4, 5, "", 1), (5, 6, "a", 20), (6, 7, "a", 20)]
+    for part in (rows[3:], rows[:3]):
+        (spark.createDataFrame(part, "delivery_id BIGINT, r LONG, ordering_key STRING, p LONG")
+         .select("delivery_id", F.timestamp_seconds("r").alias("received_at"), "ordering_key",
+                 F.timestamp_seconds("p").alias("publish_time")).write.mode("append").parquet(source))
+        jobs.land_deliveries(spark, source, sink, ck)
+    got = {r.ordering_key: tuple(r)[1:] for r in jobs.ordering_key_lag(spark.read.parquet(sink)).collect()}
+    assert got == {"a": (5, 2, 1.5, 2.0), "": (1, 0, None, None)}
