@@ -5,7 +5,7 @@ fails when one key holds a third of the data. The operators here never do that:
 
 * ``top_k_per_group`` ranks first within (group, salt) sub-groups, keeps at
   most k rows of each, then ranks the few survivors per group.
-* ``kth_smallest_per_group`` and ``earlier_maximum`` cut the ordered rows into
+* ``kth_smallest_per_group``, ``earlier_maximum`` and ``earlier_sums`` cut the ordered rows into
   ranges of bounded size, sum up each range of a group, and carry the sums
   over to the later ranges; a window then spans one range only.
 """
@@ -99,6 +99,24 @@ def earlier_maximum(df: DataFrame, group_cols: list[str], order_cols: list[str],
             .withColumn(name, F.greatest("_carried", F.max(value).over(within))).drop("_range", "_carried"))
 
 
+def earlier_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: dict[str, str]) -> DataFrame:
+    """Add the sum of each column in ``sums`` (new name: column) over the earlier rows of the same group, 0 at first.
+
+    ``order_cols`` must order the rows of a group without ties.
+    """
+    placed = _in_ranges(df, [*group_cols, *order_cols])
+    ranges = placed.groupBy(*group_cols, "_range").agg(*[F.sum(c).alias(f"_{name}") for name, c in sums.items()])
+    before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranges.select(*group_cols, "_range", *[F.coalesce(F.sum(f"_{name}").over(before), F.lit(0))
+                                                     .alias(f"_{name}") for name in sums])
+    within = (Window.partitionBy(*group_cols, "_range").orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (_join_ranges(placed, carried, group_cols)
+            .withColumns({name: F.col(f"_{name}") + F.coalesce(F.sum(c).over(within), F.lit(0))
+                          for name, c in sums.items()})
+            .drop("_range", *[f"_{name}" for name in sums]))
+
+
 def _exact_ceil(n: Column, fraction: float) -> Column:
     """ceil(fraction * n) in decimal arithmetic, so 0.01 * 300 is exactly 3."""
     return F.ceil(n.cast("decimal(20,0)") * F.lit(repr(fraction)).cast("decimal(20,10)")).cast("bigint")

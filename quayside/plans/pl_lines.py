@@ -124,7 +124,11 @@ def parse_csv_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def csv_load_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows a per-file all-or-nothing CSV load adds: records of files with no bad record."""
-    parsed = parse_csv_lines(lines, keep=keep)
+    return rows_of_clean_files(parse_csv_lines(lines, keep=keep), keep)
+
+
+def rows_of_clean_files(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The records, among lines parsed by ``parse_csv_lines``, of files with no bad record."""
     good = parsed.where(~F.col("blank")).join(clean_files(parsed, F.col("bad")), "file_name", "left_semi")
     return good.select("file_name", *keep, *fx.PL_COLUMNS)
 
@@ -142,19 +146,23 @@ def file_manifest(lines: DataFrame) -> DataFrame:
                     "first_bad_line"))
 
 
+def file_verdicts(parsed: DataFrame) -> DataFrame:
+    """Per file of parsed lines with their ``line_id``: its first line, loaded or rejected, and the rows it adds."""
+    bad = F.bool_or("bad")
+    return parsed.groupBy("file_name").agg(
+        F.min("line_id").alias("first_line_id"),
+        F.when(bad, "rejected").otherwise("loaded").alias("status"),
+        F.when(bad, 0).otherwise(F.count_if(~F.col("blank"))).alias("rows_loaded"))
+
+
 def load_report(lines: DataFrame, rows_before: int) -> DataFrame:
     """Per file, in the order of their first lines: load number, verdict, rows added and the table's total then.
 
     Only this narrow table, a row per file, is put in one order.
     """
-    parsed = parse_csv_lines(lines, keep=("line_id",))
-    files = (parsed.groupBy("file_name")
-             .agg(F.min("line_id").alias("first_line_id"), F.bool_or("bad").alias("bad"),
-                  F.count_if(~F.col("blank")).alias("n_records"))
-             .withColumn("rows_loaded", F.when(F.col("bad"), 0).otherwise(F.col("n_records"))))
+    files = file_verdicts(parse_csv_lines(lines, keep=("line_id",)))
     order = Window.orderBy("first_line_id", "file_name")
-    return files.select("file_name", F.row_number().over(order).cast("bigint").alias("load_no"),
-                        F.when(F.col("bad"), "rejected").otherwise("loaded").alias("status"), "rows_loaded",
+    return files.select("file_name", F.row_number().over(order).cast("bigint").alias("load_no"), "status", "rows_loaded",
                         (F.sum("rows_loaded").over(order.rowsBetween(Window.unboundedPreceding, 0)) + rows_before)
                         .alias("table_total"))
 

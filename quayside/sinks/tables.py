@@ -81,24 +81,34 @@ def overwrite_staged(df: DataFrame, table: str, *, source_table: str | None = No
     spark = df.sparkSession
     if source_table is not None and _same_table(spark, source_table, table):
         raise TableRefused(f"refusing to copy {source_table} onto itself")
-    exists = table_exists(spark, table)
-    if exists:
+    staged = stage_rows(df, table)
+    switch_table(spark, table, staged)
+    return staged
+
+
+def stage_rows(df: DataFrame, table: str) -> str:
+    """Write the rows that ``table`` is to hold to a new folder beside it; the table stays as it is."""
+    spark = df.sparkSession
+    if table_exists(spark, table):
         current = spark.table(table).schema
         if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
             raise TableRefused(f"schema of {table} differs from the new rows")
-        base = table_location(spark, table).rstrip("/")
-        parent = base.rsplit("/", 1)[0]
+        parent = table_location(spark, table).rstrip("/").rsplit("/", 1)[0]
     else:
         parent = _database_location(spark, table).rstrip("/")
     leaf = table.split(".")[-1].strip("`")
     staged = f"{parent}/{leaf}__v{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(staged)
-    if exists:
+    return staged
+
+
+def switch_table(spark: SparkSession, table: str, staged: str) -> None:
+    """Point ``table`` at a folder of staged rows, creating it if missing."""
+    if table_exists(spark, table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{staged}'")
         spark.sql(f"REFRESH TABLE {table}")
     else:
         spark.catalog.createTable(table, path=staged, source="parquet")
-    return staged
 
 
 def query_append(spark: SparkSession, sql_text: str, table: str) -> None:

@@ -1,6 +1,6 @@
 """Merging loaded lines into the P&L table, and growing a table, against plain Python."""
 
-from quayside.plans.pl_risk import upsert_rows
+from quayside.plans.pl_risk import daily_refresh, upsert_rows
 from quayside.plans.quotes import amplify_table
 from quayside.session import fresh_database
 
@@ -25,3 +25,23 @@ def test_amplified_copies_are_spread_and_distinct(spark):
     assert len(rows) == 200 and len({r.TransactionID for r in rows}) == 200
     assert sorted(r.name for r in rows) == sorted(f"q{i}" for i in range(50) for _ in range(4))
     assert len(spark.table(table).inputFiles()) > 1
+
+
+def test_refresh_skips_repeated_files_and_reports_each(spark):
+    table = f"{fresh_database(spark, 'refresh_test')}.pl"
+    schema = "jobid STRING, scenarioid BIGINT, migration_pl DOUBLE, default_pl DOUBLE"
+    spark.createDataFrame([("j1", 1, 1.0, -1.0), ("j1", 2, 2.0, -2.0), ("j0", 1, 3.0, -3.0)], schema).write.saveAsTable(table)
+    # Made-up files: "again" repeats "first" after "second" has changed the same key; "broken" has a bad number.
+    files = {"first": ["j1,1,5,-50", ",7,1,1"], "second": ["j1,1,6,-60"], "again": ["j1,1,5,-50", ",7,1,1"],
+             "broken": ["j1,1,7,-70", "j2,1,n/a,0"], "new": ["j3,1,8,-80", ""]}
+    rows = [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]
+    lines = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                  "line_id BIGINT, file_name STRING, line_no INT, line STRING")
+    got = {r.jobid: tuple(r)[1:] for r in daily_refresh(lines, table).collect()}
+    assert got == {"j0": (1, 3.0, 1, 3.0), "j1": (2, 2.0, 2, 60.0), "j3": (None, None, 1, 80.0)}
+    assert {tuple(r) for r in spark.table(f"{table}_files").collect()} == {
+        ("first", "loaded", None, 2), ("second", "loaded", None, 1), ("again", "skipped", "first", 0),
+        ("broken", "rejected", None, 0), ("new", "loaded", None, 1)}
+    assert sorted((tuple(r) for r in spark.table(table).collect()), key=repr) == sorted(
+        [("j1", 2, 2.0, -2.0), ("j0", 1, 3.0, -3.0), ("j1", 1, 6.0, -60.0), ("j3", 1, 8.0, -80.0), (None, 7, 1.0, 1.0)], key=repr)
+    assert all(r.var_99_before == r.var_99_after for r in daily_refresh(lines, table).collect())
