@@ -10,16 +10,19 @@ aggregations, so a hot account or day is never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.session import fresh_database, work_dir
+from quayside.session import fresh_database, stored, work_dir
+from quayside.sinks.tables import append_by_name
 from quayside.sources import delimited as csv
 from quayside.sources.tables import read_table, spread
 
 EXPECTED_HEADER = ",".join(csv.TXN_COLUMNS)
 # A plain decimal amount: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+# An amount that can be posted to an account: at most 16 digits before the point and two behind it.
+POSTABLE_AMOUNT = r"^[+-]?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -132,11 +135,15 @@ def txn_date(text_col: str) -> F.Column:
             .when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "dd/MM/yyyy")))
 
 
+def currency_code() -> F.Column:
+    """The currency trimmed and in upper case, NULL if nothing is left."""
+    return F.nullif(F.upper(F.regexp_replace("currency", r"^\s+|\s+$", "")), F.lit(""))
+
+
 def daily_totals(records: DataFrame) -> DataFrame:
     """Per day and currency, the number of transactions and their exact total."""
     once = first_per_txn(records, ["txn_date", "currency", "amount"])
-    currency = F.nullif(F.upper(F.regexp_replace("currency", r"^\s+|\s+$", "")), F.lit(""))
-    valued = once.select(txn_date("txn_date").alias("txn_date"), currency.alias("currency"),
+    valued = once.select(txn_date("txn_date").alias("txn_date"), currency_code().alias("currency"),
                          plain_amount("amount").alias("amount"))
     valued = valued.where(F.col("txn_date").isNotNull() & F.col("amount").isNotNull())
     return (valued.groupBy("txn_date", "currency")
@@ -161,6 +168,31 @@ def account_activity(records: DataFrame) -> DataFrame:
                  F.sum(amount).cast("decimal(18,2)").alias("net_amount")))
 
 
+def account_statements(records: DataFrame, quarantine: str) -> DataFrame:
+    """Per account, currency and day: transactions posted, their sum, and the balance at the end of the day.
+
+    Each transaction counts once. Those without an account, a real date or a postable amount are
+    appended to the table ``quarantine`` with the reason. Balances run over an account's days, of
+    which there are few however many transactions it has.
+    """
+    columns = ["file_id", "record_no", "txn_id", "account_no", "txn_date", "amount", "currency"]
+    day = txn_date("txn_date")
+    postable = F.col("amount").rlike(POSTABLE_AMOUNT)
+    reason = (F.when(F.col("account_no").isNull(), "no account").when(day.isNull(), "no real date")
+              .when(postable.isNull() | ~postable, "no plain amount"))
+    counted = stored(first_per_txn(records, columns).withColumn("reason", reason), "counted-records")
+    append_by_name(counted.where(F.col("reason").isNotNull()), quarantine)
+
+    posted = counted.where(F.col("reason").isNull()).select(
+        "account_no", currency_code().alias("currency"), day.alias("txn_date"),
+        F.col("amount").try_cast("decimal(18,2)").alias("amount"))
+    days = (posted.groupBy("account_no", "currency", "txn_date")
+            .agg(F.count(F.lit(1)).alias("n_txn"), F.sum("amount").cast("decimal(38,2)").alias("movement")))
+    so_far = (Window.partitionBy("account_no", "currency").orderBy("txn_date")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return days.withColumn("closing_balance", F.sum("movement").over(so_far))
+
+
 def csv_roundtrip(records: DataFrame, folder: str) -> DataFrame:
     """Write records as headered CSV and read them back with every column a string.
 
@@ -231,3 +263,8 @@ def duplicate_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_activity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-account transaction counts and net amounts."""
     return account_activity(_union(spark, tables_dir))
+
+
+def account_statements_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statements with running balances; records that cannot be posted go to a quarantine table."""
+    return account_statements(_union(spark, tables_dir), f"{fresh_database(spark, 'statements')}.unposted_records")

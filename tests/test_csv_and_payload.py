@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import payload
 from quayside.plans import transactions as T
+from quayside.session import fresh_database
 
 # Made-up transaction files covering quoting, line ends and header oddities.
 BODIES = {
@@ -110,3 +111,23 @@ def test_payload_classes(spark):
         "empty", "binary", "decoded"]
     assert got[0].d.premium == 12.5 and got[0].d.quote_id == 12 and got[0].d.event_time is not None
     assert got[8].d.premium is None and got[8].d.event_time is None
+
+
+def test_account_statements_post_each_transaction_once(spark):
+    table = f"{fresh_database(spark, 'statements_test')}.unposted"
+    # Made-up records: a repeated id, two without id, and four that cannot be posted.
+    rows = [(1, 1, "t1", "A", "2024-01-02", "10.50", " gbp "), (1, 2, "t1", "A", "2024-01-02", "99", "GBP"),
+            (1, 3, None, "A", "01/01/2024", "-1.5", "GBP"), (1, 4, None, "A", "01/01/2024", "-1.5", "GBP"),
+            (1, 5, "t2", "A", "2024-01-03", "+2", ""), (1, 6, "t3", "A", "2024-01-05", "9999999999999999.99", "GBP"),
+            (2, 1, "t4", None, "2024-01-02", "1", "GBP"), (2, 2, "t5", "A", "2024-02-30", "1", "GBP"),
+            (2, 3, "t6", "A", "2024-01-02", "1.234", "GBP"), (2, 4, "t7", "A", "2024-01-02", "5\n", "GBP"),
+            (2, 5, "t8", "A", "2024-01-02", None, "GBP")]
+    records = spark.createDataFrame(rows, "file_id LONG, record_no INT, txn_id STRING, account_no STRING, "
+                                          "txn_date STRING, amount STRING, currency STRING")
+    got = {(r.currency, str(r.txn_date)): (r.n_txn, str(r.movement), str(r.closing_balance))
+           for r in T.account_statements(records, table).collect()}
+    assert got == {("GBP", "2024-01-01"): (2, "-3.00", "-3.00"), ("GBP", "2024-01-02"): (1, "10.50", "7.50"),
+                   ("GBP", "2024-01-05"): (1, "9999999999999999.99", "10000000000000007.49"),
+                   (None, "2024-01-03"): (1, "2.00", "2.00")}
+    assert {r.txn_id: r.reason for r in spark.table(table).collect()} == {
+        "t4": "no account", "t5": "no real date", "t6": "no plain amount", "t7": "no plain amount", "t8": "no plain amount"}
