@@ -9,7 +9,7 @@ schema-driven JSON reader would blur by coercing values to the target type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Payload classes, in the order they are tested.
@@ -39,46 +39,56 @@ def _field(doc: Column, name: str) -> Column:
     return F.call_function("variant_get", doc, F.lit(f"$.{name}"))
 
 
-def decode_fields(data: Column) -> Column:
-    """A struct of the decoded quote-event fields, NULL when the payload does not decode.
+def _value(variant: Column, kind: str) -> Column:
+    return F.call_function("try_variant_get", variant, F.lit("$"), F.lit(kind))
+
+
+def _once(value: Column, name: str) -> Column:
+    """``value`` as a column that is computed once per row.
+
+    The optimizer copies a plain column into every filter and field that uses it; it leaves an explode alone.
+    """
+    return F.explode(F.array(value)).alias(name)
+
+
+def with_decoded(messages: DataFrame) -> DataFrame:
+    """Add ``d``, a struct of the quote-event fields in ``data``, NULL when the payload does not decode.
 
     A payload decodes when it is valid UTF-8 holding one JSON object with an
     integer ``quote_id`` and a string ``event``. ``premium`` is a JSON number
     or a string holding a decimal number, else NULL; ``event_time`` is ISO-8601
     text as a timestamp, NULL if absent or unparsable.
     """
-    text = data.cast("string")
-    doc = F.call_function("try_parse_json", text)
-    quote_id = _field(doc, "quote_id")
-    event = _field(doc, "event")
-    premium = _field(doc, "premium")
+    data, doc = F.col("data"), F.col("_doc")
+    parsed = messages.select(
+        "*", _once(F.when(is_utf8(data), F.call_function("try_parse_json", data.cast("string"))), "_doc"))
+    found = F.when(_type_of(doc).startswith("OBJECT"), F.struct(*[_field(doc, n).alias(n) for n in DECODED_FIELDS]))
+    taken = parsed.select(*messages.columns, _once(found, "_found"))
+
+    quote_id, event, premium = (F.col(f"_found.{n}") for n in ("quote_id", "event", "premium"))
     premium_type = _type_of(premium)
     premium_value = (F.when(premium_type.isin("BIGINT", "DOUBLE") | premium_type.startswith("DECIMAL"),
-                            F.call_function("try_variant_get", premium, F.lit("$"), F.lit("double")))
-                     .when((premium_type == "STRING")
-                           & F.call_function("variant_get", premium, F.lit("$"), F.lit("string")).rlike(DECIMAL_STRING),
-                           F.call_function("try_variant_get", premium, F.lit("$"), F.lit("string")).try_cast("double")))
+                            _value(premium, "double"))
+                     .when((premium_type == "STRING") & _value(premium, "string").rlike(DECIMAL_STRING),
+                           _value(premium, "string").try_cast("double")))
 
     def text_field(name: str) -> Column:
-        value = _field(doc, name)
-        return F.when(_type_of(value) == "STRING", F.call_function("variant_get", value, F.lit("$"), F.lit("string")))
-
-    event_time_text = text_field("event_time")
-    ok = (data.isNotNull() & (F.length(data) > 0) & is_utf8(data) & doc.isNotNull()
-          & _type_of(doc).startswith("OBJECT") & (_type_of(quote_id) == "BIGINT") & (_type_of(event) == "STRING"))
-    decoded = F.struct(
-        F.call_function("variant_get", quote_id, F.lit("$"), F.lit("bigint")).alias("quote_id"),
-        F.call_function("variant_get", event, F.lit("$"), F.lit("string")).alias("event"),
+        value = F.col(f"_found.{name}")
+        return F.when(_type_of(value) == "STRING", _value(value, "string"))
+
+    decoded = F.when((_type_of(quote_id) == "BIGINT") & (_type_of(event) == "STRING"), F.struct(
+        _value(quote_id, "bigint").alias("quote_id"),
+        _value(event, "string").alias("event"),
         premium_value.alias("premium"),
         text_field("currency").alias("currency"),
-        event_time_text.try_cast("timestamp").alias("event_time"),
-        text_field("channel").alias("channel"))
-    return F.when(ok, decoded)
+        text_field("event_time").try_cast("timestamp").alias("event_time"),
+        text_field("channel").alias("channel")))
+    return taken.select(*messages.columns, _once(decoded, "d"))
 
 
-def payload_class(data: Column) -> Column:
+def payload_class(data: Column, decoded: Column) -> Column:
     """empty, binary (not UTF-8), undecodable (UTF-8, not a quote event) or decoded."""
     return (F.when(F.length(data) == 0, F.lit(EMPTY))
             .when(~is_utf8(data), F.lit(BINARY))
-            .when(decode_fields(data).isNull(), F.lit(UNDECODABLE))
+            .when(decoded.isNull(), F.lit(UNDECODABLE))
             .otherwise(F.lit(DECODED)))

@@ -70,8 +70,7 @@ def run(writer, until_drained: bool = True) -> StreamingQuery:
 def decoded_events(stream: DataFrame) -> DataFrame:
     """Distinct messages whose payload decodes, with the decoded fields."""
     deduped = stream.dropDuplicates(["message_id"])
-    decoded = deduped.select("message_id", "ordering_key", "publish_time",
-                             payload.decode_fields(F.col("data")).alias("d"))
+    decoded = payload.with_decoded(deduped)
     return decoded.where(F.col("d").isNotNull()).select(
         "message_id", "ordering_key", "publish_time", *[F.col(f"d.{c}").alias(c) for c in payload.DECODED_FIELDS])
 
@@ -172,7 +171,7 @@ def decode_with_quarantine(spark: SparkSession, source: str, sink: str, quaranti
     """
     use_disk_state(spark)
     deduped = message_stream(spark, source, files_per_batch).dropDuplicates(["message_id"])
-    tagged = deduped.withColumn("d", payload.decode_fields(F.col("data")))
+    tagged = payload.with_decoded(deduped)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -251,7 +250,7 @@ def approx_quotes_per_hour(spark: SparkSession, source: str, sink: str, checkpoi
                            files_per_batch: int | None = None, until_drained: bool = True) -> StreamingQuery:
     """Estimated distinct quotes per event-time hour (HyperLogLog++ state; redeliveries are harmless)."""
     stream = message_stream(spark, source, files_per_batch)
-    decoded = stream.select(payload.decode_fields(F.col("data")).alias("d")).where(
+    decoded = payload.with_decoded(stream.select("data")).where(
         F.col("d").isNotNull() & F.col("d.event_time").isNotNull())
     result = (decoded.groupBy(F.window("d.event_time", "1 hour"))
               .agg(F.approx_count_distinct("d.quote_id", 0.01).alias("est_quotes"))
@@ -292,8 +291,7 @@ def quote_status(spark: SparkSession, source: str, table: str, checkpoint: str,
     the same table, so a replayed batch changes nothing. Each batch writes a
     new version folder ``v=<batch id>``; readers take the newest.
     """
-    events = message_stream(spark, source, files_per_batch).select(
-        "message_id", "publish_time", payload.decode_fields(F.col("data")).alias("d")).where(
+    events = payload.with_decoded(message_stream(spark, source, files_per_batch)).where(
         F.col("d").isNotNull()).select("message_id", "publish_time", "d.quote_id", "d.event", "d.event_time")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -355,7 +353,7 @@ def late_events(spark: SparkSession, source: str, sink: str, checkpoint: str, ma
             first = first.join(seen, "message_id", "left_anti")
         first = first.persist()
         first.select("message_id").write.mode("overwrite").parquet(f"{state}/seen/v={batch_id}")
-        events = (first.select("message_id", "_pos", payload.decode_fields(F.col("data")).alias("d"))
+        events = (payload.with_decoded(first)
                   .where(F.col("d").isNotNull() & F.col("d.event_time").isNotNull())
                   .select("message_id", "_pos", F.col("d.event_time").alias("event_time")))
         prior = (marks.agg(F.max("mark").alias("mark")) if marks is not None

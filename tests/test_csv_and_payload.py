@@ -104,8 +104,8 @@ def test_payload_classes(spark):
         b'{"quote_id": 7, "event": "e", "premium": "n/a", "event_time": "soon"}',
     ]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(samples)], "i INT, data BINARY")
-    got = {r.i: r for r in df.select("i", payload.payload_class(F.col("data")).alias("c"),
-                                      payload.decode_fields(F.col("data")).alias("d")).collect()}
+    got = {r.i: r for r in payload.with_decoded(df).select(
+        "i", "d", payload.payload_class(F.col("data"), F.col("d")).alias("c")).collect()}
     assert [got[i].c for i in range(len(samples))] == [
         "decoded", "undecodable", "undecodable", "undecodable", "undecodable", "undecodable",
         "empty", "binary", "decoded"]
