@@ -1,11 +1,10 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
-Every element is named by its path of tags (with class and id). Paths that
-occur equally often in each of a host's pages have the same occurrence vector and
-form an equivalence class. The classes whose elements stand once in nearly all pages
-make up the template, nested as their paths are. What lies between template
-elements are slots. The slot with most text that differs from page to page is the main one, widened to the
-article around it; menus, notices and the like inside it are left out.
+Every element is named by its path of tags (with class and id). What lies directly in a
+container is a slot; an article is one slot with all that it holds. Paths that stand on the same
+pages of a host have the same occurrence vector and form an equivalence class. Slots of a large class that
+stand on nearly all pages, always with the same text, belong to the template. All other slots make up the
+main text; menus, notices and the like are left out.
 
 Vectors are never gathered: a sum of hashes stands for each, so a host of
 any size costs one small row per task and path.
@@ -16,7 +15,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -27,6 +26,7 @@ from quayside.sources.tables import read_table
 
 TEMPLATE_SHARE = 0.8    # of a host's pages in which a template element stands
 MIN_CLASS = 3           # elements with the same occurrence vector that make a class valid
+MIN_PAGES = 3           # pages with the same text in a slot that make it part of the template
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)"""
                      r"""((?:[^>"'=]|=\s*"[^"]*"|=\s*'[^']*'|=|["'])*)(?:>|\Z)""", re.S)
@@ -83,13 +83,13 @@ class Element:
         self.tag, self.path, self.slots, self.out = tag, path, slots, out
 
 
-def parse_page(page: str) -> tuple[dict[str, int], list[tuple[tuple[str, ...], str]]]:
-    """Occurrences of every element path, and the text blocks that may belong to an article.
+def parse_page(page: str) -> tuple[set[str], list[tuple[tuple[str, ...], str]]]:
+    """The paths of all elements, and the text blocks that may belong to an article.
 
     A block comes with the paths of the containers around it, outermost first.
     """
     root = Element("", "", (), False)
-    stack, counts = [root], {}
+    stack, paths = [root], set()
     blocks: list[tuple[tuple[str, ...], str]] = []
     pieces: list[str] = []
     holder = root
@@ -144,7 +144,7 @@ def parse_page(page: str) -> tuple[dict[str, int], list[tuple[tuple[str, ...], s
             element = Element(tag, above.path, above.slots, out)
         else:
             path = f"{above.path}/{tag}" + (f".{names}" if names else "")
-            counts[path] = counts.get(path, 0) + 1
+            paths.add(path)
             element = Element(tag, path, above.slots + (path,) if tag in CONTAINERS else above.slots, out)
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*(?:>|\Z)", re.I).search(page, at)
@@ -153,72 +153,66 @@ def parse_page(page: str) -> tuple[dict[str, int], list[tuple[tuple[str, ...], s
             stack.append(element)
     add(page[at:])
     flush()
-    return counts, blocks
+    return paths, blocks
 
 
-def article_slot(slots: tuple[str, ...]) -> tuple[str, ...]:
-    """The containers from the outermost article (or main element) inwards are one slot with it."""
-    for i, path in enumerate(slots):
-        if re.match(r"(article|main)\b", path.rpartition("/")[2]):
-            return slots[: i + 1]
-    return slots
+def slot_of(slots: tuple[str, ...]) -> str:
+    """The innermost container, or the outermost article (or main element) around it."""
+    return next((path for path in slots if re.match(r"(article|main)\b", path.rpartition("/")[2])), slots[-1] if slots else "")
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(host, page_key, html)`` to a row for each element path: occurrences, and the text directly in that slot."""
+    """``(host, page_key, html)`` to a row for each element path, with the text directly in that slot."""
     for batch in batches:
-        out: tuple[list, ...] = ([], [], [], [], [], [])
+        out: tuple[list, ...] = ([], [], [], [], [])
         for host, key, page in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            counts, blocks = parse_page(page or "")
+            paths, blocks = parse_page(page or "")
             texts: dict[str, list[str]] = {}
             for slots, text in blocks:
-                texts.setdefault(article_slot(slots)[-1] if slots else "", []).append(text)
-            for path in counts.keys() | texts.keys():
+                texts.setdefault(slot_of(slots), []).append(text)
+            for path in paths | texts.keys():
                 text = "\n".join(texts.get(path, ()))
-                for column, value in zip(out, (host, key, path, counts.get(path, 1), len(text), zlib.crc32(text.encode()))):
+                for column, value in zip(out, (host, key, path, len(text), zlib.crc32(text.encode()))):
                     column.append(value)
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays(list(map(pa.array, out, kinds)),
-                                         ["host", "page_key", "path", "seen", "chars", "text_key"])
+                                         ["host", "page_key", "path", "chars", "text_key"])
 
 
-def main_slots(pages: DataFrame) -> DataFrame:
-    """``(host, main_slot)``: the template slot of each host that holds its articles.
+def template_slots(pages: DataFrame) -> DataFrame:
+    """``(host, template)``: the slots of each host that hold the same text on nearly all of its pages.
 
     ``pages`` has ``host``, ``html`` and a ``page_key`` that tells pages apart.
     """
     rows = pages.select("host", "page_key", "html").mapInArrow(
-        _statistics, "host string, page_key long, path string, seen long, chars long, text_key long")
+        _statistics, "host string, page_key long, path string, chars long, text_key long")
     paths = (rows.groupBy("host", "path")
-             .agg(F.count("*").alias("pages"), F.sum("seen").alias("seen"), F.sum("chars").alias("chars"),
-                  F.bit_xor(F.xxhash64("page_key", "seen")).alias("vector"),
+             .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"),
+                  F.bit_xor(F.xxhash64("page_key")).alias("vector"),
                   (F.min("text_key") != F.max("text_key")).alias("varies")))
     alike = Window.partitionBy("host", "vector")
     placed = (paths.withColumn("class_size", F.count("*").over(alike))
               .withColumn("host_pages", F.max("pages").over(Window.partitionBy("host"))))
-    in_template = ((F.col("class_size") >= MIN_CLASS) & (F.col("seen") == F.col("pages"))
-                   & (F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages")) & F.col("varies"))
-    # a host of one page, or without a common template, takes its fullest slot
-    return (placed.where("chars > 0").groupBy("host")
-            .agg(F.max(F.struct(in_template.alias("t"), "chars", "path"))["path"].alias("main_slot")))
+    in_template = ((F.col("class_size") >= MIN_CLASS) & (F.col("pages") >= MIN_PAGES)
+                   & (F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages")) & ~F.col("varies"))
+    return placed.where(in_template & (F.col("chars") > 0)).groupBy("host").agg(F.collect_list("path").alias("template"))
 
 
-def page_text(page: str, main_slot: str | None) -> str:
-    """The blocks in the main slot, or in the page's own fullest slot if it has none there."""
+def page_text(page: str, template: Collection[str] | None) -> str:
+    """The blocks outside the template's slots.
+
+    A page that mostly repeats others, as copies do, is kept whole.
+    """
     _, blocks = parse_page(page)
-    own: dict[str, int] = {}
-    for slots, text in blocks:
-        slot = article_slot(slots)[-1] if slots else ""
-        own[slot] = own.get(slot, 0) + len(text)
-    if not own:
-        return ""
-    wanted = main_slot if any(main_slot in slots for slots, _ in blocks) else max(own, key=own.get)
-    return "\n\n".join(text for slots, text in blocks if wanted in slots or not wanted and not slots)
+    own = [text for slots, text in blocks if slot_of(slots) not in (template or ())]
+    if 2 * sum(map(len, own)) < sum(len(text) for _, text in blocks):
+        own = [text for _, text in blocks]
+    return "\n\n".join(own)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [page_text(page or "", slot) for page, slot in zip(*(batch.column(i).to_pylist() for i in (2, 3)))]
+        texts = [page_text(page or "", set(slots or ())) for page, slots in zip(*(batch.column(i).to_pylist() for i in (2, 3)))]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
             ["page_id", "url", "text", "n_chars"])
@@ -235,8 +229,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", host.alias("host"))
-    slots = stored(main_slots(rows.withColumn("page_key", F.xxhash64("page_id", "url"))), "main-slots")
-    return (rows.join(slots, "host", "left").select("page_id", "url", "html", "main_slot")
+    slots = stored(template_slots(rows.withColumn("page_key", F.xxhash64("page_id", "url"))), "template-slots")
+    return (rows.join(slots, "host", "left").select("page_id", "url", "html", "template")
             .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
 
 

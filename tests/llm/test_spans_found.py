@@ -42,6 +42,17 @@ def test_main_text_leaves_out_the_template(spark):
     assert page_text("<article><p>cut off <b>he", None) == "cut off he"
 
 
+def test_main_text_has_all_slots_of_pages_without_article(spark):
+    page = ("<html><body><div class=slogan>Always here</div><div class=post><h1>Title {0}</h1><div class=intro>Intro {0}</div>"
+            "<div class=body><p>Body {0}<table><tr><td>A cell with more text than all around it {0}</table></div></div></body></html>")
+    rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(5)]
+    rows += [(5 + i, f"http://copies.example/{i}", page.format(0)) for i in range(4)]
+    found = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = "Title {0}\n\nIntro {0}\n\nBody {0}\n\nA cell with more text than all around it {0}"
+    assert found == {i: whole.format(i) for i in range(5)} | {5 + i: "Always here\n\n" + whole.format(0) for i in range(4)}
+
+
 def test_tokens_add_up_over_sections(spark):
     rows = [(1, "Hello  wörld\n\n\nagain 12345\n"), (2, None), (3, ""), (4, "x" * 5000)]
     found = {r.doc_id: r for r in count_tokens(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
