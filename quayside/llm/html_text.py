@@ -49,38 +49,63 @@ ENDED_BY = {"p": {"address", "article", "aside", "blockquote", "center", "detail
             "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
 # never part of an article's text
-LEFT_OUT = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "select",
+LEFT_OUT = {"aside", "button", "dialog", "footer", "head", "iframe", "menu", "nav", "noscript", "object", "select",
             "svg", "template", *RAW}
-# words in class, id or role that mark menus, notices, adverts, forms and comments
+# words in class, id or role that mark menus, notices, adverts, forms and comments, or what is wrapped around a page with these
 MARKED_OUT = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
               "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr",
               "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
               "pager", "pagination", "popup", "promo", "recommended", "related", "replies", "respond", "search", "share",
               "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _attributes(text: str) -> tuple[str, bool]:
-    """Names given to an element by class and id, and whether they or its state leave it out."""
-    names, out = [], False
+def _attributes(text: str) -> tuple[str, bool, set[str]]:
+    """Names given to an element by class and id, whether it is hidden, and the words that mark it."""
+    names, out, words = [], False, set()
     for m in _ATTRIBUTE.finditer(text):
         key, value = m[1].lower(), (m[2] or m[3] or m[4] or "")
         if key in ("class", "id", "role"):
             if key != "role":
                 names.append(re.sub(r"\d+", "0", value.strip()))
-            out |= any(part.lower() in MARKED_OUT for part in _NAME_PARTS.findall(value))
+            words |= MARKED_OUT.intersection(part.lower() for part in _NAME_PARTS.findall(value))
         elif key == "hidden" or key == "aria-hidden" and value.lower() == "true":
             out = True
         elif key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
             out = True
-    return ".".join(names), out
+    return ".".join(names), out, words
 
 
 class Element:
-    __slots__ = ("tag", "path", "slots", "out")
+    """An open element; ``marked`` are the marked elements around it and itself, ``article`` is the innermost article."""
+    __slots__ = ("tag", "path", "slots", "out", "marked", "article")
 
-    def __init__(self, tag: str, path: str, slots: tuple[str, ...], out: bool):
-        self.tag, self.path, self.slots, self.out = tag, path, slots, out
+    def __init__(self, tag: str, path: str, slots: tuple[str, ...], out: bool, marked: tuple[Element, ...] = (),
+                 article: Element | None = None):
+        self.tag, self.path, self.slots, self.out, self.marked, self.article = tag, path, slots, out, marked, article
+
+
+def _wrappers(blocks: list[tuple[Element, str]], comments: set[Element]) -> set[Element]:
+    """The marked elements that are not left out, as they hold the page's article.
+
+    That is the fullest article element. A page without one has its article in the elements that hold
+    more than half of its text, or of its main element's.
+    """
+    found = [(e, text) for e, text in blocks if comments.isdisjoint(e.marked)] or blocks
+    articles: dict[Element, int] = {}
+    for e, text in found:
+        if e.article and e.marked == e.article.marked:
+            articles[e.article] = articles.get(e.article, 0) + len(text)
+    if articles:
+        return set(max(articles, key=articles.get).marked)
+    found = [(e, text) for e, text in found if re.search(r"/main\b", e.path)] or found
+    held: dict[Element, int] = {}
+    for e, text in found:
+        for wrapper in e.marked:
+            held[wrapper] = held.get(wrapper, 0) + len(text)
+    total = sum(len(text) for _, text in found)
+    return {wrapper for wrapper, size in held.items() if 2 * size > total}
 
 
 def parse_page(page: str) -> tuple[set[str], list[tuple[tuple[str, ...], str]]]:
@@ -90,14 +115,15 @@ def parse_page(page: str) -> tuple[set[str], list[tuple[tuple[str, ...], str]]]:
     """
     root = Element("", "", (), False)
     stack, paths = [root], set()
-    blocks: list[tuple[tuple[str, ...], str]] = []
+    blocks: list[tuple[Element, str]] = []
+    comments: set[Element] = set()
     pieces: list[str] = []
     holder = root
 
     def flush() -> None:
         text = _SPACES.sub(" ", html.unescape("".join(pieces))).strip()
         if text:
-            blocks.append((holder.slots, text))
+            blocks.append((holder, text))
         pieces.clear()
 
     def add(text: str) -> None:
@@ -134,18 +160,27 @@ def parse_page(page: str) -> tuple[set[str], list[tuple[tuple[str, ...], str]]]:
                     break
                 if stack[i].tag in CONTAINERS and stack[i].tag not in ENDED_BY:
                     break
-        names, out = _attributes(m[3]) if m[3].strip() else ("", False)
+        names, out, words = _attributes(m[3]) if m[3].strip() else ("", False, set())
         above = stack[-1]
         # a header is the page's own unless it opens an article
         out = above.out or out and tag not in ("html", "body", "article", "main") or tag in LEFT_OUT \
             or tag == "header" and not any(e.tag in ("article", "main") for e in stack)
-        out |= tag == "article" and "comment" in names.lower()
         if tag in INLINE:
-            element = Element(tag, above.path, above.slots, out)
+            element = Element(tag, above.path, above.slots, out or bool(words), above.marked, above.article)
         else:
             path = f"{above.path}/{tag}" + (f".{names}" if names else "")
             paths.add(path)
-            element = Element(tag, path, above.slots + (path,) if tag in CONTAINERS else above.slots, out)
+            element = Element(tag, path, above.slots + (path,) if tag in CONTAINERS else above.slots, out, above.marked,
+                              above.article)
+            is_comment = tag == "article" and "comment" in names.lower()
+            if is_comment or tag == "form" or words and tag not in ("html", "body", "article", "main"):
+                element.marked += (element,)
+                if is_comment or words & COMMENT_WORDS:
+                    comments.add(element)
+            if tag == "article":
+                element.article = element
+            if tag == "h1" or tag == "article" and not is_comment:
+                comments.difference_update(element.marked)      # comments have no title and no article
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -153,7 +188,8 @@ def parse_page(page: str) -> tuple[set[str], list[tuple[tuple[str, ...], str]]]:
             stack.append(element)
     add(page[at:])
     flush()
-    return paths, blocks
+    wrappers = _wrappers(blocks, comments) if any(e.marked for e, _ in blocks) else set()
+    return paths, [(e.slots, text) for e, text in blocks if wrappers.issuperset(e.marked)]
 
 
 def slot_of(slots: tuple[str, ...]) -> str:

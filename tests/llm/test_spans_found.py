@@ -53,6 +53,19 @@ def test_main_text_has_all_slots_of_pages_without_article(spark):
     assert found == {i: whole.format(i) for i in range(5)} | {5 + i: "Always here\n\n" + whole.format(0) for i in range(4)}
 
 
+def test_main_text_inside_marked_wrappers():
+    beside = "<div class=sidebar>Beside</div><div class=comments><h3>Replies</h3><p>A reply that is longer than the article</div>"
+    for wrapper in ("div class='content has-sidebar'", "div id=page class='search-enabled'", "form", "div class=comments-open"):
+        end = f"</{wrapper.split()[0]}>"
+        for article in ("<article><h1>Title</h1><p>Text <span class=share>Share</span></article>",
+                        "<div><h1>Title</h1><p>Text of a page without article</div>"):
+            text = "Title\n\nText" + (" of a page without article" if "<div>" in article else "")
+            assert page_text(f"<body><{wrapper}>{article}{end}{beside}", None) == text
+            assert page_text(f"<body><{wrapper}>{article}<div class=ad>Buy</div>{end}", None) == text
+    assert page_text("<body><div class=related><article>Other</article></div><article>The page's own</article>", None) \
+        == "The page's own"
+
+
 def test_tokens_add_up_over_sections(spark):
     rows = [(1, "Hello  wörld\n\n\nagain 12345\n"), (2, None), (3, ""), (4, "x" * 5000)]
     found = {r.doc_id: r for r in count_tokens(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
