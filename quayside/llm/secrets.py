@@ -42,7 +42,11 @@ _TOKEN = np.isin(IDENTITY, np.frombuffer(
 # encodings from the narrowest; '-' and '_' stand for '+' and '/' in the URL form
 ENCODINGS = (
     ("hex", b"0123456789abcdef"),
+    ("upper hex", b"0123456789ABCDEF"),
     ("base32", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("lower base32", b"abcdefghijklmnopqrstuvwxyz234567"),
+    ("base36", b"0123456789abcdefghijklmnopqrstuvwxyz"),
+    ("upper base36", b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     ("base62", b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"),
     ("base64", b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
@@ -144,7 +148,7 @@ def learn_cuts(found: DataFrame) -> dict[str, float]:
     binned = (found.select(F.explode("extra").alias("e"))
               .groupBy(F.col("e.group").alias("group"),
                        F.least(F.floor(F.col("e.p") * P_BINS), F.lit(P_BINS - 1)).cast("int").alias("bin"))
-              .count().collect())         # a few dozen groups of P_BINS bins
+              .count().collect())         # some dozens of groups of P_BINS bins
     counts: dict[str, np.ndarray] = {}
     for row in binned:
         counts.setdefault(row["group"], np.zeros(P_BINS))[row["bin"]] += row["count"]

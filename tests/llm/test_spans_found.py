@@ -21,6 +21,19 @@ def test_secret_forms_and_random_tokens(spark):
     assert base == {200: [("assign", 2, 21)], 201: [], 202: [("access", 0, 20)], 203: [("hex", 0, 24)], 204: []}
 
 
+def test_random_tokens_of_one_letter_case(spark):
+    # all credentials here are made up for the test
+    rng = random.Random(6)
+    alphabets = ("0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz234567", "0123456789abcdefghijklmnopqrstuvwxyz",
+                 "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    rows = [(100 * k + i, "see " + "".join(rng.choices(alphabet, k=40)) + " there")
+            for k, alphabet in enumerate(alphabets) for i in range(60)]
+    rows += [(1000 + i, f"path aaaaaaaaaaBBBBBBBBBBcccccccccc{i:010}") for i in range(60)]
+    found = [r.doc_id for r in secrets.secret_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.extra]
+    assert all(sum(i // 100 == k for i in found) > 50 for k in range(len(alphabets)))
+    assert not any(i >= 1000 for i in found)
+
+
 def test_personal_data_forms(spark):
     # all personal data here is made up for the test
     texts = ["é a@b.c_x@d.e.", "1.2.3.4.5 999.1.1.1", "4111 1111-1111 1111 and 4111111111111112", "+1 (017) 555-7713, +12", "", None]
