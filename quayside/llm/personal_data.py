@@ -35,7 +35,7 @@ PROPOSALS = {
     "address": r"[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D@]++",
     "account": r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,}+",
 }
-TRAINING_ROWS = 20_000      # candidates that the trees learn from, and as many held out, at most
+TRAINING_ROWS = 20_000      # candidates that the trees learn from, at most
 MIN_PRECISION = 0.9
 CONTEXT = 24
 SEED = 7
@@ -132,20 +132,23 @@ def _with_features(candidates: DataFrame) -> DataFrame:
 def learn_scorer(candidates: DataFrame):
     """A tree model and the lowest score to report, or none if the candidates are all of one sort.
 
-    Trees are fitted to at most TRAINING_ROWS distinct candidates, picked by hash, and the score is set on as
-    many others: the lowest one above which MIN_PRECISION of them are strict forms.
+    Trees are fitted to at most TRAINING_ROWS distinct candidates, picked by hash, and the score is set on all
+    others: the lowest one above which MIN_PRECISION of them are strict forms.
     """
-    distinct = candidates.groupBy("value", "before", "after").agg(F.max("strict").alias("strict"))
-    picked = stored(_with_features(distinct.orderBy(F.xxhash64(F.lit(SEED), "value", "before"), "value", "before", "after")
-                                   .limit(2 * TRAINING_ROWS))
-                    .select("features", F.col("strict").cast("double").alias("label"),
-                            (F.xxhash64(F.lit(SEED + 1), "value") % 2 == 0).alias("held_out")), "personal-data-training")
-    seen = {(r.held_out, r.label) for r in picked.select("held_out", "label").distinct().collect()}
-    if len(seen) < 4:
+    distinct = stored(candidates.groupBy("value", "before", "after").agg(F.max("strict").cast("double").alias("label"))
+                      .withColumn("place", F.xxhash64(F.lit(SEED), "value", "before", "after")), "personal-data-distinct")
+    may_train = F.xxhash64(F.lit(SEED + 1), "value") % 2 != 0
+    picked = stored(_with_features(distinct.where(may_train).orderBy("place").limit(TRAINING_ROWS))
+                    .select("features", "label", "place"), "personal-data-training")
+    fitted = picked.agg(F.count_distinct("label").alias("labels"), F.max("place").alias("last")).first()
+    if fitted.labels < 2:
         return None
-    model = GBTClassifier(maxIter=12, maxDepth=4, seed=SEED, subsamplingRate=1.0).fit(picked.where("NOT held_out"))
+    held_out = distinct.where(~may_train | (F.col("place") > fitted.last))
+    if held_out.agg(F.count_distinct("label")).first()[0] < 2:
+        return None
+    model = GBTClassifier(maxIter=12, maxDepth=4, seed=SEED, subsamplingRate=1.0).fit(picked)
     score = F.round(vector_to_array("probability")[1], 2)
-    steps = (model.transform(picked.where("held_out")).groupBy(score.alias("score"))
+    steps = (model.transform(_with_features(held_out)).groupBy(score.alias("score"))
              .agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("score")).collect())
     good = total = 0
     lowest = None

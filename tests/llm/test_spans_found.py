@@ -44,6 +44,16 @@ def test_personal_data_forms(spark):
                      4: {}, 5: {}}
 
 
+def test_personal_data_score_is_set_on_all_candidates(spark, monkeypatch):
+    # all numbers here are made up for the test
+    monkeypatch.setattr(personal_data, "TRAINING_ROWS", 20)
+    # of the numbers that look alike, 7 of 8 are strict forms: too few to report the others
+    rows = [(f"+{10 ** 10 + 5000 + i}", "call ", "", i % 8 > 0) for i in range(2000)]
+    rows += [(f"{10 ** 6 + i}", "page ", "", False) for i in range(2000)]
+    candidates = spark.createDataFrame(rows, "value string, before string, after string, strict boolean")
+    assert personal_data.learn_scorer(candidates) is None
+
+
 def test_main_text_leaves_out_the_template(spark):
     page = ("<html><head><title>t</title></head><body><div id=menu><ul><li>Home</ul></div><div class=content><h1>Title {0}</h1>"
             "<p>First &amp;\n <b>bo</b>ld {0}<p>Second<br>line {0}<div class='user-comments'><p>Nice!</div></div>"
