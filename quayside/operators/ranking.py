@@ -39,7 +39,7 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
             .where(F.col(rank_col) <= k))
 
 
-def _in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
+def in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
     """The rows in ranges of about equal size, numbered in order in ``_range``.
 
     They are written to the shared folder, so every later step sees the same ranges.
@@ -47,7 +47,7 @@ def _in_ranges(df: DataFrame, order_cols: list[str]) -> DataFrame:
     return stored(df.repartitionByRange(*order_cols).withColumn("_range", F.spark_partition_id()), "ranges")
 
 
-def _join_ranges(rows: DataFrame, ranges: DataFrame, group_cols: list[str]) -> DataFrame:
+def join_ranges(rows: DataFrame, ranges: DataFrame, group_cols: list[str]) -> DataFrame:
     """Add the columns of ``ranges`` to the rows of the same group and range; NULL is a group too."""
     keys = [*group_cols, "_range"]
     other = ranges.withColumnsRenamed({c: f"_of_{c}" for c in keys})
@@ -64,7 +64,7 @@ def kth_smallest_per_group(df: DataFrame, group_cols: list[str], value: str, qua
     statistics need. Equal values are counted together first, so ties take one row.
     """
     counted = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_rows"))
-    placed = _in_ranges(counted, [*group_cols, value])
+    placed = in_ranges(counted, [*group_cols, value])
     group = Window.partitionBy(*group_cols)
     earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     wanted = (placed.groupBy(*group_cols, "_range")
@@ -75,7 +75,7 @@ def kth_smallest_per_group(df: DataFrame, group_cols: list[str], value: str, qua
               .withColumn("k", _exact_ceil(F.col("n"), quantile))
               .where("_skipped < k AND k <= _skipped + _here").drop("_here"))
     smaller = group.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return (_join_ranges(placed, wanted, group_cols)
+    return (join_ranges(placed, wanted, group_cols)
             .select(*group_cols, "n", "k", F.col(value).alias("kth"), "_rows",
                     (F.col("_skipped") + F.coalesce(F.sum("_rows").over(smaller), F.lit(0))).alias("below"),
                     _nullsafe_add(F.col("_skipped_sum"), F.sum(F.col(value) * F.col("_rows")).over(smaller))
@@ -89,32 +89,34 @@ def earlier_maximum(df: DataFrame, group_cols: list[str], order_cols: list[str],
     ``order_cols`` must order the rows of a group without ties. With no
     ``group_cols`` all rows are one group.
     """
-    placed = _in_ranges(df, [*group_cols, *order_cols])
+    placed = in_ranges(df, [*group_cols, *order_cols])
     ranges = placed.groupBy(*group_cols, "_range").agg(F.max(value).alias("_max"))
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = ranges.select(*group_cols, "_range", F.max("_max").over(before).alias("_carried"))
     within = (Window.partitionBy(*group_cols, "_range").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (_join_ranges(placed, carried, group_cols)
+    return (join_ranges(placed, carried, group_cols)
             .withColumn(name, F.greatest("_carried", F.max(value).over(within))).drop("_range", "_carried"))
 
 
-def earlier_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: dict[str, str]) -> DataFrame:
+def earlier_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], sums: dict[str, str],
+                 keep_range: bool = False) -> DataFrame:
     """Add the sum of each column in ``sums`` (new name: column) over the earlier rows of the same group, 0 at first.
 
-    ``order_cols`` must order the rows of a group without ties.
+    ``order_cols`` must order the rows of a group without ties. ``keep_range`` keeps ``_range``, the number of the
+    ordered range that holds the row.
     """
-    placed = _in_ranges(df, [*group_cols, *order_cols])
+    placed = in_ranges(df, [*group_cols, *order_cols])
     ranges = placed.groupBy(*group_cols, "_range").agg(*[F.sum(c).alias(f"_{name}") for name, c in sums.items()])
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = ranges.select(*group_cols, "_range", *[F.coalesce(F.sum(f"_{name}").over(before), F.lit(0))
                                                      .alias(f"_{name}") for name in sums])
     within = (Window.partitionBy(*group_cols, "_range").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (_join_ranges(placed, carried, group_cols)
+    return (join_ranges(placed, carried, group_cols)
             .withColumns({name: F.col(f"_{name}") + F.coalesce(F.sum(c).over(within), F.lit(0))
                           for name, c in sums.items()})
-            .drop("_range", *[f"_{name}" for name in sums]))
+            .drop(*[f"_{name}" for name in sums], *[] if keep_range else ["_range"]))
 
 
 def _exact_ceil(n: Column, fraction: float) -> Column:

@@ -258,19 +258,24 @@ def approx_quotes_per_hour(spark: SparkSession, source: str, sink: str, checkpoi
     return _complete_to_folder(result, sink, checkpoint, until_drained)
 
 
-def sessions(spark: SparkSession, source: str, sink: str, checkpoint: str, gap: str = "30 minutes",
-             files_per_batch: int | None = None, until_drained: bool = True) -> StreamingQuery:
+def feed_sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Per ordering key, sessions of messages separated by ``gap`` of silence or more (publish time).
 
     Session windows that only touch are merged, so the window is a microsecond shorter than the gap.
+    Works on a stream and on a table.
     """
+    keyed = messages.dropDuplicates(["message_id"]).where(F.col("ordering_key") != "")
+    return (keyed.groupBy("ordering_key", F.session_window("publish_time", f"{gap} -1 microseconds"))
+            .agg(F.count(F.lit(1)).alias("n_messages"))
+            .select("ordering_key", F.col("session_window.start").alias("session_start"),
+                    (F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "n_messages"))
+
+
+def sessions(spark: SparkSession, source: str, sink: str, checkpoint: str, gap: str = "30 minutes",
+             files_per_batch: int | None = None, until_drained: bool = True) -> StreamingQuery:
+    """Keep the ``feed_sessions`` of the stream."""
     use_disk_state(spark)
-    messages = (message_stream(spark, source, files_per_batch).dropDuplicates(["message_id"])
-                .where(F.col("ordering_key") != ""))
-    result = (messages.groupBy("ordering_key", F.session_window("publish_time", f"{gap} -1 microseconds"))
-              .agg(F.count(F.lit(1)).alias("n_messages"))
-              .select("ordering_key", F.col("session_window.start").alias("session_start"),
-                      (F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "n_messages"))
+    result = feed_sessions(message_stream(spark, source, files_per_batch), gap)
     return _complete_to_folder(result, sink, checkpoint, until_drained)
 
 
