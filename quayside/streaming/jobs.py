@@ -93,8 +93,8 @@ def take_batch(spark: SparkSession, source: str, sink: str, checkpoint: str, tim
                files_per_batch: int | None = None) -> int | None:
     """Take the next non-empty batch of deliveries whole, acknowledge it and end; its run number, from 1.
 
-    Returns None if nothing arrives within ``time_limit`` seconds. The batch is written to a folder
-    of its own before its progress is committed, and written again if a crash comes in between.
+    Returns None if nothing arrives within ``time_limit`` seconds after the source was first read. The batch is written
+    to a folder of its own before its progress is committed, and written again if a crash comes in between.
     """
     taken: list[int] = []
 
@@ -106,11 +106,13 @@ def take_batch(spark: SparkSession, source: str, sink: str, checkpoint: str, tim
 
     query = (message_stream(spark, source, files_per_batch).writeStream.foreachBatch(write)
              .trigger(processingTime="2 seconds").option("checkpointLocation", checkpoint).start())
-    deadline = time.monotonic() + time_limit
+    deadline = None
     try:
         # a batch is committed when its progress is reported, or when the next one is offered
         while query.isActive and not any(p["numInputRows"] for p in query.recentProgress):
-            if not taken and time.monotonic() > deadline and not query.status["isTriggerActive"]:
+            if deadline is None and query.recentProgress:
+                deadline = time.monotonic() + time_limit
+            if not taken and deadline and time.monotonic() > deadline and not query.status["isTriggerActive"]:
                 break
             query.awaitTermination(0.1)
     except StreamingQueryException:
