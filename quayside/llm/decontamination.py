@@ -156,7 +156,7 @@ def scan_chunk(chunk: Chunk, automaton: Automaton) -> tuple[np.ndarray, np.ndarr
 def _packs(items: DataFrame) -> list:
     """Broadcast automata over at most about PACK_WORDS words each, together all items."""
     spark = items.sparkSession
-    rows = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
+    rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text IS NOT NULL")
     # a word and what separates it take two bytes at least
     most = rows.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // 2
     packs = most // (3 * PACK_WORDS) + 1
@@ -233,8 +233,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case. A
     word is hit if it stands in a run of ``WINDOW`` words, or in a whole shorter
     item, that also stands in ``items`` (``item_id``, ``text``). The digest is of the ids of the items found,
-    sorted as strings and joined by commas. Null and empty texts have no words; null and
-    empty items match nothing. Repeated rows are reported one by one.
+    sorted as strings and joined by commas; a null id counts as an empty one. Null and empty texts have no words; null
+    and empty items match nothing. Repeated rows are reported one by one.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col("text"))

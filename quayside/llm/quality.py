@@ -11,12 +11,11 @@ the limits of its language, and a language with few those of all documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quayside.llm.spans import IDENTITY, WHITE, Chunk, chunks, windows
 from quayside.session import ship_package, stored
@@ -92,22 +91,22 @@ def chunk_counts(chunk: Chunk) -> dict[str, np.ndarray]:
                                         minlength=len(chunk))}
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the last column, a text, by its COUNTS."""
-    for batch in batches:
-        parts = [chunk_counts(c) for c in chunks(batch.column(batch.num_columns - 1))]
-        counts = [pa.array(np.concatenate([p[k] for p in parts]) if parts else [], pa.int64()) for k in COUNTS]
-        yield pa.RecordBatch.from_arrays(batch.columns[:-1] + counts, batch.schema.names[:-1] + COUNTS)
+@F.arrow_udf(StructType([StructField(c, LongType()) for c in COUNTS]))
+def _count(texts: pa.Array) -> pa.Array:
+    """The COUNTS of each text."""
+    parts = [chunk_counts(c) for c in chunks(texts)]
+    return pa.StructArray.from_arrays(
+        [pa.array(np.concatenate([p[k] for p in parts]) if parts else [], pa.int64()) for k in COUNTS], COUNTS)
 
 
 def text_counts(docs: DataFrame, carry: Column, text_col: str = "text") -> DataFrame:
-    """``(carried, lang, source)`` and the COUNTS of every text; ``carry`` is passed through as it is."""
+    """``(carried, lang, source)`` and the COUNTS of every text; ``carry`` is passed through as it is.
+
+    Only the texts go to Python.
+    """
     ship_package(docs.sparkSession)
-    rows = docs.select(carry.alias("carried"), F.col("lang").cast("string"), F.col("source").cast("string"),
-                       F.col(text_col).alias("text"))
-    kind = ", ".join([f"carried {rows.schema['carried'].dataType.simpleString()}", "lang string", "source string",
-                      *(f"{c} long" for c in COUNTS)])
-    return rows.mapInArrow(_count, kind)
+    return docs.select(carry.alias("carried"), F.col("lang").cast("string"), F.col("source").cast("string"),
+                       _count(text_col).alias("counts")).select("carried", "lang", "source", "counts.*")
 
 
 def _quartiles(sketch: DataFrame, keys: list[str]) -> DataFrame:

@@ -31,6 +31,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ from quayside.sources.tables import read_table
 FREQUENT_SHINGLES = 200_000
 BLOCK_SHINGLES = 2_000_000
 BLOCK_SETS = 8_192
+BYTES_PER_SHINGLE = 8       # a text of more bytes than this for each of its shingles counts by its bytes
 MARK_BITS = 22
 NEAR = 32      # neighbours that an index list entry is paired with one by one
 
@@ -95,6 +97,7 @@ def _signatures(frequent, length: int, threshold: int) -> Callable:
         shingles, ranks = frequent.value
         for batch in smaller(batches):
             sizes, prints, heads, bits = [], [], [], []
+            length_of = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
             for _, found in shingle_sets(batch.column(1), length):
                 n = len(found)
                 sizes.append(n)
@@ -113,7 +116,7 @@ def _signatures(frequent, length: int, threshold: int) -> Callable:
                 heads.append(found[:wanted].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
-                 _lists_of(heads), _lists_of(bits)], ["doc_id", "n", "set_id", "head", "bits"])
+                 _lists_of(heads), _lists_of(bits), length_of], ["doc_id", "n", "set_id", "head", "bits", "bytes"])
     return run
 
 
@@ -349,17 +352,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent(texts.select("text"), length))
     signatures = stored(texts.mapInArrow(_signatures(frequent, length, threshold),
-                                         "doc_id long, n long, set_id long, head array<long>, bits array<long>"), "signatures")
+                                         "doc_id long, n long, set_id long, head array<long>, bits array<long>, bytes long"),
+                        "signatures")
     sets = (signatures.where("n > 0").groupBy("set_id")
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n").alias("n"),
-                 F.first("bits").alias("bits")))
+                 F.first("bits").alias("bits"),
+                 F.greatest(F.first("n"), F.floor(F.max("bytes") / BYTES_PER_SHINGLE)).alias("load")))
 
     families = stored(_families(signatures, sets, threshold).withColumnsRenamed({"id": "set_id", "component": "family"})
                       .join(sets.drop("bits"), "set_id"), "families")
-    sizes = (families.groupBy("family").agg(F.sum("n").alias("total"), F.count("*").alias("members"))
+    sizes = (families.groupBy("family").agg(F.sum("load").alias("total"), F.count("*").alias("members"))
              .select("family", F.greatest(F.ceil(F.col("total") / BLOCK_SHINGLES),
                                           F.ceil(F.col("members") / BLOCK_SETS)).alias("blocks")))
-    load = families.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    load = families.agg(F.coalesce(F.sum("load"), F.lit(0))).first()[0]
     divided = sizes.where("blocks > 1").limit(1).count() > 0
     tasks = max(spark.sparkContext.defaultParallelism, 4 * load // BLOCK_SHINGLES + 1)
     # block k of a large family meets every block: tiles (x, y) with x <= y
