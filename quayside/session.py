@@ -92,6 +92,7 @@ def fresh_database(spark: SparkSession, label: str) -> str:
 
 
 _SHIPPED: set[tuple[str, str]] = set()
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
@@ -100,8 +101,11 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     Jobs that run Python on executors (Arrow-batched user functions) call
     this once per session. When the package is installed on the cluster
     already, the extra copy is harmless. The zip is built in a temporary folder of
-    the driver, from which Spark sends it to the executors.
+    the driver, from which Spark sends it to the executors. Batches of rows for Python are also
+    limited to 16 MB each, unless the session sets a limit, as rows may hold long texts.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(16 << 20))
     package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
     key = (spark.sparkContext.applicationId, package_dir)
     if key in _SHIPPED:
