@@ -102,11 +102,11 @@ def _count(texts: pa.Array) -> pa.Array:
 def text_counts(docs: DataFrame, carry: Column, text_col: str = "text") -> DataFrame:
     """``(carried, lang, source)`` and the COUNTS of every text; ``carry`` is passed through as it is.
 
-    Only the texts go to Python.
+    Only the texts go to Python, once: filters on the counts are not pushed below a function that may vary.
     """
     ship_package(docs.sparkSession)
     return docs.select(carry.alias("carried"), F.col("lang").cast("string"), F.col("source").cast("string"),
-                       _count(text_col).alias("counts")).select("carried", "lang", "source", "counts.*")
+                       _count.asNondeterministic()(text_col).alias("counts")).select("carried", "lang", "source", "counts.*")
 
 
 def _quartiles(sketch: DataFrame, keys: list[str]) -> DataFrame:
