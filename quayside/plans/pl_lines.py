@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import fields as fx
-from quayside.sinks.tables import append_by_name, append_counted
-from quayside.session import fresh_database
+from quayside.session import fresh_database, stored
+from quayside.sinks.tables import append_by_name, append_counted, table_exists
 from quayside.sources.tables import read_table, spread
 
 # ---------------------------------------------------------------------------
@@ -155,28 +155,30 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
         F.when(bad, 0).otherwise(F.count_if(~F.col("blank"))).alias("rows_loaded"))
 
 
-def load_report(lines: DataFrame, rows_before: int) -> DataFrame:
-    """Per file, in the order of their first lines: load number, verdict, rows added and the table's total then.
+def load_report(parsed: DataFrame, rows_before: int, loads_before: int = 0) -> DataFrame:
+    """Per file of parsed lines, in the order of their first lines: load number, verdict, rows added, the table's total then.
 
     Only this narrow table, a row per file, is put in one order.
     """
-    files = file_verdicts(parse_csv_lines(lines, keep=("line_id",)))
     order = Window.orderBy("first_line_id", "file_name")
-    return files.select("file_name", F.row_number().over(order).cast("bigint").alias("load_no"), "status", "rows_loaded",
-                        (F.sum("rows_loaded").over(order.rowsBetween(Window.unboundedPreceding, 0)) + rows_before)
-                        .alias("table_total"))
+    return file_verdicts(parsed).select(
+        "file_name", (F.row_number().over(order) + loads_before).cast("bigint").alias("load_no"), "status", "rows_loaded",
+        (F.sum("rows_loaded").over(order.rowsBetween(Window.unboundedPreceding, 0)) + rows_before).alias("table_total"))
 
 
 def csv_bulk_load(lines: DataFrame, table: str) -> DataFrame:
-    """Load every file into ``table``, all or nothing per file, and report.
+    """Load every file into ``table``, all or nothing per file, and report on these files.
 
-    All loadable files go in one atomic append (created if missing). The report
-    (see ``load_report``) is kept as a table of its own, named after ``table`` with
-    ``_loads`` behind it, and returned.
+    Each line is parsed once. All loadable files go in one atomic append (created if missing). The report
+    (see ``load_report``) is added to a table of its own, named after ``table`` with ``_loads``
+    behind it, where load numbers go on from one call to the next.
     """
-    loaded, total = append_counted(csv_load_rows(lines).select(*fx.PL_COLUMNS), table)
-    append_by_name(load_report(lines, total - loaded), f"{table}_loads")
-    return lines.sparkSession.table(f"{table}_loads")
+    spark, log = lines.sparkSession, f"{table}_loads"
+    parsed = stored(parse_csv_lines(lines, keep=("line_id",)), "parsed-lines")
+    loaded, total = append_counted(rows_of_clean_files(parsed).select(*fx.PL_COLUMNS), table)
+    before = spark.table(log).agg(F.coalesce(F.max("load_no"), F.lit(0))).first()[0] if table_exists(spark, log) else 0
+    append_by_name(load_report(parsed, total - loaded, before), log)
+    return spark.table(log).where(F.col("load_no") > before)
 
 
 def duplicate_files(lines: DataFrame) -> DataFrame:

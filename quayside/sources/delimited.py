@@ -65,12 +65,17 @@ def _unquote(field: Column) -> Column:
 
 
 def header_names(header: Column) -> Column:
-    """Column names from the header record; a repeated name becomes name + 0-based position."""
+    """Column names from the header record; a repeated name becomes name + 0-based position.
+
+    If names are still equal then, as in ``a,a,a0``, each gets its position and a colon in front (``0:a``).
+    """
     names = F.transform(F.regexp_extract_all(header, F.lit(_FIELD_AT_SEPARATOR), 1), _unquote_keep_empty)
-    return F.transform(
+    renamed = F.transform(
         names,
         lambda n, i: F.when(F.size(F.filter(names, lambda x: x == n)) > 1,
                             F.concat(n, i.cast("string"))).otherwise(n))
+    placed = F.transform(names, lambda n, i: F.concat(i.cast("string"), F.lit(":"), n))
+    return F.when(F.size(F.array_distinct(renamed)) == F.size(renamed), renamed).otherwise(placed)
 
 
 def values_for(names: Column, fields: Column, n_columns: Column) -> Column:
