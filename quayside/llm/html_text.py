@@ -1,20 +1,20 @@
 """Main text of web pages by deducing the template that pages of a host share.
 
-Every element is named by its path of tags (with class and id). What lies directly in a
-container is a slot; an article is one slot with all that it holds. Paths that stand on the same
-pages of a host have the same occurrence vector and form an equivalence class. Slots of a large class that
-stand on nearly all pages, always with the same text, belong to the template. All other slots make up the
-main text; menus, notices and the like are left out.
-
-Vectors are never gathered: a sum of hashes stands for each, so a host of
-any size costs one small row per task and path.
+Every element is named by its path of tags (with class and id). These paths, and the texts that lie directly in
+a container, are the tokens of a page. Tokens that stand on the same pages of a host have the same occurrence vector and form
+an equivalence class. Texts of a large class that stand on nearly all pages belong to the template, such as a menu
+without any mark. What fills the other slots is the main text, an article with all that it holds. What changes from page
+to page but is no article, as adverts do, is left out by element and class names.
+
+Pages that say the same count once, so copies of a page are no template. Vectors are never
+gathered: a combined hash stands for each.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-import zlib
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
@@ -26,12 +26,11 @@ from quayside.sources.tables import read_table
 
 TEMPLATE_SHARE = 0.8    # of a host's pages in which a template element stands
 MIN_CLASS = 3           # elements with the same occurrence vector that make a class valid
-MIN_PAGES = 3           # pages with the same text in a slot that make it part of the template
+MIN_PAGES = 3           # different pages on which a text of the template stands
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*)"""
                      r"""((?:[^>"'=]|=\s*"[^"]*"|=\s*'[^']*'|=|["'])*)(?:>|\Z)""", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""",
-                        re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _SPACES = re.compile(r"\s+")
 
 # elements whose content is no markup; it ends at their end tag only
@@ -51,12 +50,16 @@ ENDED_BY = {"p": {"address", "article", "aside", "blockquote", "center", "detail
 # never part of an article's text
 LEFT_OUT = {"aside", "button", "dialog", "footer", "head", "iframe", "menu", "nav", "noscript", "object", "select",
             "svg", "template", *RAW}
-# words in class, id or role that mark menus, notices, adverts, forms and comments, or what is wrapped around a page with these
+# words that mark menus, notices, adverts, forms and comments, or what is wrapped around a page with these, if a class, id or
+# role is made of them and of PLACE_WORDS alone
 MARKED_OUT = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
               "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr",
               "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
               "pager", "pagination", "popup", "promo", "recommended", "related", "replies", "respond", "search", "share",
               "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+PLACE_WORDS = {"area", "bar", "block", "bottom", "box", "container", "content", "global", "has", "inner", "item", "items", "left",
+               "link", "links", "list", "main", "outer", "page", "panel", "primary", "right", "secondary", "section", "site", "top",
+               "wrap", "wrapper"}
 COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -69,10 +72,11 @@ def _attributes(text: str) -> tuple[str, bool, set[str]]:
         if key in ("class", "id", "role"):
             if key != "role":
                 names.append(re.sub(r"\d+", "0", value.strip()))
-            words |= MARKED_OUT.intersection(part.lower() for part in _NAME_PARTS.findall(value))
-        elif key == "hidden" or key == "aria-hidden" and value.lower() == "true":
-            out = True
-        elif key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
+            for name in value.split():
+                parts = {part.lower() for part in _NAME_PARTS.findall(name)}
+                if parts <= MARKED_OUT | PLACE_WORDS:
+                    words |= parts & MARKED_OUT
+        elif key == "hidden" or key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
             out = True
     return ".".join(names), out, words
 
@@ -192,58 +196,48 @@ def parse_page(page: str) -> tuple[set[str], list[tuple[tuple[str, ...], str]]]:
     return paths, [(e.slots, text) for e, text in blocks if wrappers.issuperset(e.marked)]
 
 
-def slot_of(slots: tuple[str, ...]) -> str:
-    """The innermost container, or the outermost article (or main element) around it."""
-    return next((path for path in slots if re.match(r"(article|main)\b", path.rpartition("/")[2])), slots[-1] if slots else "")
+def _in_article(slots: tuple[str, ...]) -> bool:
+    return any(re.match(r"(article|main)\b", path.rpartition("/")[2]) for path in slots)
+
+
+def _token(*parts: str) -> int:
+    """A 64-bit name for an element path, or for a text that stands directly in one."""
+    return int.from_bytes(hashlib.blake2b("\n".join(parts).encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(host, page_key, html)`` to a row for each element path, with the text directly in that slot."""
+    """``(host, html)`` to the tokens of each page. Pages that are equal in their texts share a page key."""
     for batch in batches:
-        out: tuple[list, ...] = ([], [], [], [], [])
-        for host, key, page in zip(*(batch.column(i).to_pylist() for i in range(3))):
+        out: tuple[list, ...] = ([], [], [], [])
+        for host, page in zip(*(batch.column(i).to_pylist() for i in range(2))):
             paths, blocks = parse_page(page or "")
-            texts: dict[str, list[str]] = {}
-            for slots, text in blocks:
-                texts.setdefault(slot_of(slots), []).append(text)
-            for path in paths | texts.keys():
-                text = "\n".join(texts.get(path, ()))
-                for column, value in zip(out, (host, key, path, len(text), zlib.crc32(text.encode()))):
+            key = _token(*(text for _, text in blocks))
+            texts = {_token(slots[-1] if slots else "", text) for slots, text in blocks if not _in_article(slots)}
+            for token, is_text in [(_token(path), False) for path in {"", *paths}] + [(token, True) for token in texts]:
+                for column, value in zip(out, (host, key, token, is_text)):
                     column.append(value)
-        kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, out, kinds)),
-                                         ["host", "page_key", "path", "chars", "text_key"])
-
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.bool_())
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, out, kinds)), ["host", "page_key", "token", "is_text"])
 
-def template_slots(pages: DataFrame) -> DataFrame:
-    """``(host, template)``: the slots of each host that hold the same text on nearly all of its pages.
 
-    ``pages`` has ``host``, ``html`` and a ``page_key`` that tells pages apart.
-    """
-    rows = pages.select("host", "page_key", "html").mapInArrow(
-        _statistics, "host string, page_key long, path string, chars long, text_key long")
-    paths = (rows.groupBy("host", "path")
-             .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"),
-                  F.bit_xor(F.xxhash64("page_key")).alias("vector"),
-                  (F.min("text_key") != F.max("text_key")).alias("varies")))
+def host_templates(pages: DataFrame) -> DataFrame:
+    """``(host, template)``: the texts outside articles that stand on nearly all different pages of each host."""
+    tokens = (pages.select("host", "html").mapInArrow(_statistics, "host string, page_key long, token long, is_text boolean")
+              .distinct().groupBy("host", "token", "is_text")
+              .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page_key")).alias("vector"))
+              .where(F.col("pages") >= MIN_PAGES))     # most texts stand on one page and end here
     alike = Window.partitionBy("host", "vector")
-    placed = (paths.withColumn("class_size", F.count("*").over(alike))
+    placed = (tokens.withColumn("class_size", F.count("*").over(alike))
               .withColumn("host_pages", F.max("pages").over(Window.partitionBy("host"))))
-    in_template = ((F.col("class_size") >= MIN_CLASS) & (F.col("pages") >= MIN_PAGES)
-                   & (F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages")) & ~F.col("varies"))
-    return placed.where(in_template & (F.col("chars") > 0)).groupBy("host").agg(F.collect_list("path").alias("template"))
-
+    valid = (F.col("class_size") >= MIN_CLASS) & (F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
+    return placed.where(valid & F.col("is_text")).groupBy("host").agg(F.collect_list("token").alias("template"))
 
-def page_text(page: str, template: Collection[str] | None) -> str:
-    """The blocks outside the template's slots.
 
-    A page that mostly repeats others, as copies do, is kept whole.
-    """
+def page_text(page: str, template: Collection[int] | None) -> str:
+    """The blocks that are not text of the template."""
     _, blocks = parse_page(page)
-    own = [text for slots, text in blocks if slot_of(slots) not in (template or ())]
-    if 2 * sum(map(len, own)) < sum(len(text) for _, text in blocks):
-        own = [text for _, text in blocks]
-    return "\n\n".join(own)
+    return "\n\n".join(text for slots, text in blocks if not template or _in_article(slots)
+                       or _token(slots[-1] if slots else "", text) not in template)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,8 +259,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), "html", host.alias("host"))
-    slots = stored(template_slots(rows.withColumn("page_key", F.xxhash64("page_id", "url"))), "template-slots")
-    return (rows.join(slots, "host", "left").select("page_id", "url", "html", "template")
+    templates = stored(host_templates(rows), "page-templates")
+    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
             .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
 
 

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from quayside.llm import personal_data, secrets
 from quayside.llm.html_text import extract_main_text, page_text
 from quayside.llm.token_counts import count_tokens
@@ -98,3 +100,35 @@ def test_tokens_add_up_over_sections(spark):
         assert sum(s.n_tokens for s in found[doc_id].sections) == found[doc_id].n_tokens
     given = spark.createDataFrame([(1, "the cat the", [(0, 3), (7, 11)])], "doc_id long, text string, parts array<struct<start:int,end:int>>")
     assert [s.n_tokens for s in count_tokens(given, sections_col="parts").first().sections] == [1, 1]
+
+
+@pytest.mark.parametrize("block", [
+    '<a href="/the-hidden-life">Text</a>', '<a href="/view?id=login">Text</a>', '<p title="A hidden city">Text</p>',
+    '<p aria-hidden="true">Text</p>', '<section id="related-work">Text</section>', '<p id="search-algorithms">Text</p>',
+    '<p class="share-prices">Text</p>', '<p data-hidden=1>Text</p>', '<p title="a > b" class="x">Text</p>'])
+def test_article_text_stays_whatever_its_attributes_say(block):
+    assert page_text(f"<body><article><h1>Title</h1>{block}</article>", None) == "Title\n\nText"
+
+
+@pytest.mark.parametrize("mark", ["class=ad", "class='top-nav x'", "id=site-footer", "role=navigation", "hidden", "style='display:none'"])
+def test_marked_blocks_beside_the_article_are_left_out(mark):
+    assert page_text(f"<body><div {mark}>Beside</div><article>Text</article>", None) == "Text"
+
+
+def test_unmarked_menus_are_found_by_the_template_alone(spark):
+    # menu, body and closing line are plain div elements; one text of the body repeats on two pages only
+    page = ("<html><body><div>Home</div><div>Prices</div><div><p>Text {0}</p><p>{1}</p></div><div>All rights reserved</div></body></html>")
+    rows = [(i, f"http://h.example/{i}", page.format(i, "Twice" if i < 2 else f"Once {i}")) for i in range(6)]
+    rows += [(10 + i, f"http://two.example/{i}", page.format(i, "x")) for i in range(2)]        # too few pages to tell
+    found = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[1] == "Text 1\n\nTwice" and found[5] == "Text 5\n\nOnce 5"
+    assert found[10] == "Home\n\nPrices\n\nText 0\n\nx\n\nAll rights reserved"
+
+
+def test_pages_in_odd_tables(spark):
+    kind = "page_id long, url string, html string, text string, host string"
+    assert extract_main_text(spark.createDataFrame([], kind)).collect() == []
+    rows = [(1, None, "<p>a", "t", "h")] * 3 + [(None, None, None, None, None)]
+    found = sorted(map(tuple, extract_main_text(spark.createDataFrame(rows, kind)).collect()), key=str)
+    assert found == [(1, None, "a", 1)] * 3 + [(None, None, "", 0)]
