@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -26,6 +27,10 @@ from quayside.sources.tables import read_table
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern's engine gives up on white space of some 800,000 characters. Such runs are one piece, but for a last
+# character that belongs to the word behind them.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 _SECTION = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("n_tokens", pa.int64())])
 
 
@@ -39,6 +44,17 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}), lengths
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The tokens of a whole text, with white space of any length."""
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at: run.start()], disallowed_special=()),
+                  np.array(encoding._encode_single_piece(text[run.start(): end]), np.uint32)]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def section_of(token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """For each token the section that holds its middle byte, -1 for none; sections are in order and apart."""
     middles = (np.r_[0, token_ends[:-1]] + token_ends - 1) // 2
@@ -68,7 +84,7 @@ def _count(ranks, with_sections: bool) -> Callable:
                     else:
                         cuts = breaks[np.searchsorted(breaks, low, "right"): np.searchsorted(breaks, high)] - low
                         starts, ends = (np.r_[0, cuts], np.r_[cuts, high - low]) if high > low else (cuts[:0], cuts[:0])
-                    tokens = encoding.encode_to_numpy(texts[chunk.first + i] or "", disallowed_special=())
+                    tokens = encode_text(encoding, texts[chunk.first + i] or "")
                     at = section_of(np.cumsum(lengths[tokens]), starts, ends)
                     totals.append(len(tokens))
                     sizes.append(len(starts))

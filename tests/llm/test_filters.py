@@ -66,3 +66,10 @@ def test_later_copies_of_line_runs_go(spark):
     assert found == [(1, f"start\n{run}", 0), (2, "five six seven", 0), (3, "x\n\ny", 3), (5, "", 0), (6, "\nz\n", 6),
                      (6, "\nz\n", 6)]
     assert drop_repeated_runs(docs.where("false")).count() == 0
+
+
+def test_benchmark_items_without_an_id_are_found(spark):
+    items = spark.createDataFrame([(None, "seven short words that stand in texts"), ("b", "another item of few words")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "Seven short words that stand in texts, another item of few words")], "doc_id long, text string")
+    row = find_contamination(docs, items).first()
+    assert (row.n_hit, row.n_items) == (12, 2)

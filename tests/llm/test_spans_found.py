@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -5,7 +6,7 @@ import pytest
 
 from quayside.llm import personal_data, secrets
 from quayside.llm.html_text import extract_main_text, page_text
-from quayside.llm.token_counts import count_tokens
+from quayside.llm.token_counts import RANKS_FILE, _encoding, count_tokens, encode_text
 
 
 def test_secret_forms_and_random_tokens(spark):
@@ -132,3 +133,12 @@ def test_pages_in_odd_tables(spark):
     rows = [(1, None, "<p>a", "t", "h")] * 3 + [(None, None, None, None, None)]
     found = sorted(map(tuple, extract_main_text(spark.createDataFrame(rows, kind)).collect()), key=str)
     assert found == [(1, None, "a", 1)] * 3 + [(None, None, "", 0)]
+
+
+def test_long_white_space_is_encoded_like_short_one(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
+        encoding, _ = _encoding(file.read())
+    for text in (f"a{' ' * 150_000}b", f"a{chr(10) * 120_000}", f"{' ' * 100_000}{chr(10)}x{' ' * 200_000}.", ""):
+        assert encode_text(encoding, text).tolist() == encoding.encode_ordinary(text)
+    docs = spark.createDataFrame([(1, f"a{' ' * 3_000_000}b")], "doc_id long, text string")
+    assert count_tokens(docs).first().n_tokens == 3_000_001
