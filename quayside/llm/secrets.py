@@ -31,13 +31,16 @@ KINDS = ("assign", "access", "hex", "random")
 MAX_FALSE = 0.1
 P_BINS = 20
 MIN_TOKEN = 20
+# What is taken to be known of a group before any of its tokens: as many random ones in each bin, and so many others, which
+# fall into the lowest bin. So a lone token is judged like those of a large group.
+PRIOR_RANDOM, PRIOR_OTHERS = 1, 10
 
 _WORD = re.compile(rb"password|passwd|secret|token|api_?key|akia")
 _ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = np.isin(IDENTITY, np.frombuffer(b"0123456789abcdef", np.uint8))
 _TOKEN = np.isin(IDENTITY, np.frombuffer(
-    b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=", np.uint8))
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", np.uint8))
 
 # encodings from the narrowest; '-' and '_' stand for '+' and '/' in the URL form
 ENCODINGS = (
@@ -126,7 +129,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 zero = points[chunk.bounds[i]]
                 base[chunk.first + i].append({"kind": k, "start": int(points[a] - zero), "end": int(points[b] - zero)})
             for a, b in zip(starts[long].tolist(), ends[long].tolist()):
-                token = whole[a:b].rstrip(b"=").replace(b"-", b"+").replace(b"_", b"/")
+                token = whole[a:b].replace(b"-", b"+").replace(b"_", b"/")
                 encoding = infer_encoding(token) if len(token) >= MIN_TOKEN else None
                 i = int(chunk.owner(np.array([a]))[0])
                 if encoding is None or any(x < b and a < y for x, y in taken.get(i, ())):
@@ -151,13 +154,15 @@ def learn_cuts(found: DataFrame) -> dict[str, float]:
               .count().collect())         # some dozens of groups of P_BINS bins
     counts: dict[str, np.ndarray] = {}
     for row in binned:
-        counts.setdefault(row["group"], np.zeros(P_BINS))[row["bin"]] += row["count"]
+        if row["group"] not in counts:
+            counts[row["group"]] = np.full(P_BINS, float(PRIOR_RANDOM))
+            counts[row["group"]][0] += PRIOR_OTHERS
+        counts[row["group"]][row["bin"]] += row["count"]
     cuts = {}
     for group, seen in counts.items():
         expected = seen[P_BINS // 2:].mean()
         for low in range(P_BINS):
-            reported = seen[low:].sum()
-            if reported and 1 - expected * (P_BINS - low) / reported <= MAX_FALSE:
+            if 1 - expected * (P_BINS - low) / seen[low:].sum() <= MAX_FALSE:
                 cuts[group] = low / P_BINS
                 break
     return cuts

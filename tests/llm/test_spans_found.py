@@ -142,3 +142,25 @@ def test_long_white_space_is_encoded_like_short_one(spark):
         assert encode_text(encoding, text).tolist() == encoding.encode_ordinary(text)
     docs = spark.createDataFrame([(1, f"a{' ' * 3_000_000}b")], "doc_id long, text string")
     assert count_tokens(docs).first().n_tokens == 3_000_001
+
+
+@pytest.mark.parametrize("per_kind", [1, 60])
+def test_random_keys_are_found_whether_lone_or_many(spark, per_kind):
+    # keys and names are made up for the test; keys stand alone or behind an equals sign
+    draw = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    alphabets = [letters.upper() + letters + "0123456789", letters + "0123456789", letters.upper() + "234567", "0123456789ABCDEF"]
+    texts, where = [], []
+    for alphabet in alphabets:
+        for length in range(24, 64, 4):
+            for _ in range(per_kind):
+                key = "".join(draw.choices(alphabet, k=length))
+                before = draw.choice(["see ", "sig=", "https://x.example/?key="])
+                texts.append(f"{before}{key} there")
+                where.append((len(before), len(before) + length))
+    names = ["-".join(draw.choices(["report", "final", "version2", "Summer", "notes", "draft1"], k=5)) for _ in range(len(texts) // 2)]
+    docs = spark.createDataFrame(list(enumerate(texts + names)), "doc_id long, text string")
+    found = {r.doc_id: {(e.start, e.end) for e in r.extra} for r in secrets.secret_spans(docs).collect()}
+    hits = sum(span in found[i] for i, span in enumerate(where))
+    false = sum(len(found[i]) for i in range(len(texts), len(texts) + len(names)))
+    assert hits >= 0.9 * len(texts) and false <= 0.1 * hits, (hits, len(texts), false)
