@@ -9,7 +9,8 @@ global sort order. Two overlapping names give any length in between.
 A repeated run counts if it has ``MIN_WORDS`` words. Any such run is covered by the
 shortest runs of that size that start or end at its lines, so only these are
 compared. Each interval keeps its first copy, which a map-side combined minimum
-finds however often the passage occurs.
+finds however often the passage occurs. A copy that overlaps the first one stays too, as
+deleting it would cut the first.
 """
 
 from __future__ import annotations
@@ -67,15 +68,18 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
 
     Lines end at ``\\n`` and are compared as they are. Of every passage of whole lines with
     ``min_words`` words or more, the copy with the smallest id (and the first within a
-    document) stays. Blank lines neither count nor end a passage, and are kept. A null text stays null and
+    document) stays, and later ones that don't overlap it go. So of ten equal lines where five make a
+    passage, the first five stay. A copy that stays may still lose lines to an earlier passage
+    that overlaps it; each line deleted is left in an earlier place. Blank lines neither count nor end a passage, and are kept. A null text stays null and
     has no lines. Rows that are equal in id and text are one document: they
     are treated alike.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc_key"))
     runs = stored(_long_runs(keyed.where("text IS NOT NULL").dropDuplicates(["doc_key"]), min_words), "line-runs")
-    place = F.struct("doc_id", "doc_key", F.col("lines")[0].alias("line"))
+    place = F.struct("doc_id", "doc_key", F.col("lines")[0].alias("line"), F.element_at("lines", -1).alias("last"))
+    overlaps = (F.col("doc_key") == F.col("first.doc_key")) & (F.col("lines")[0] <= F.col("first.last"))
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    removed = (runs.join(first, "run").where(place > F.col("first"))
+    removed = (runs.join(first, "run").where((place > F.col("first")) & ~overlaps)
                .select("doc_key", F.explode("lines").alias("line_no")).distinct()
                .groupBy("doc_key").agg(F.map_from_arrays(F.collect_list("line_no"), F.collect_list(F.lit(True))).alias("gone")))
     lines = F.split("text", "\n", -1)

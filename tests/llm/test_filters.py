@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -73,3 +74,34 @@ def test_benchmark_items_without_an_id_are_found(spark):
     docs = spark.createDataFrame([(1, "Seven short words that stand in texts, another item of few words")], "doc_id long, text string")
     row = find_contamination(docs, items).first()
     assert (row.n_hit, row.n_items) == (12, 2)
+
+
+def _without_later_copies(texts, min_words):
+    """Compare every run of lines with every other one."""
+    lines = {i: [(n, line) for n, line in enumerate((text or "").split("\n")) if WORD.search(line)] for i, text in texts}
+    first, gone = {}, set()
+    for i in sorted(lines):
+        for start in range(len(lines[i])):
+            words = 0
+            for end in range(start + 1, len(lines[i]) + 1):
+                words += len(WORD.findall(lines[i][end - 1][1]))
+                if words < min_words:
+                    continue
+                doc, at = first.setdefault(tuple(line for _, line in lines[i][start:end]), (i, start))
+                if (doc, at) != (i, start) and (doc != i or start >= at + end - start):
+                    gone |= {(i, n) for n, _ in lines[i][start:end]}
+    return {i: text if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in gone)
+            for i, text in texts}
+
+
+def test_line_runs_equal_a_comparison_of_all_runs(spark):
+    draw = random.Random(3)
+    pool = ["a", "b b", "c c c", "d", "", " ", "e e e e e e e e e", "f\r"]
+    texts = [(i, "\n".join(draw.choices(pool, k=draw.randint(0, 14)))) for i in range(120)]
+    texts += [(200, "\n".join(["same words"] * 10)), (201, None), (202, "a\na\na\na\na\na\na"), (203, "\n\n")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "'x' AS run", "1 AS lines", "2 AS first")
+    for min_words in (5, 10):
+        found = {r.doc_id: r.text for r in drop_repeated_runs(docs, min_words).collect()}
+        assert found == _without_later_copies(texts, min_words)
+    alone = docs.where("doc_id = 200")
+    assert drop_repeated_runs(alone, 10).first().text == "\n".join(["same words"] * 5)
