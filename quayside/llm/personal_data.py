@@ -38,6 +38,7 @@ PROPOSALS = {
 TRAINING_ROWS = 20_000      # candidates that the trees learn from, at most
 MIN_PRECISION = 0.9
 CONTEXT = 24
+BLOCK = 256                 # spans, or characters of a text, that are searched one by one
 SEED = 7
 
 FEATURES = {
@@ -60,20 +61,28 @@ FEATURES = {
 
 
 def spans_of(text: str, found: str, pattern: str) -> Column:
-    """Positions of the matches ``found`` of a pattern: the lengths between and within them, added up."""
+    """Positions of the matches ``found`` of a pattern: the lengths between and within them, added up.
+
+    Matches are added block by block, so that a long list is not copied for each of them.
+    """
     quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
+    none = "cast(array() AS array<struct<start:int,end:int,value:string>>)"
     return F.expr(f"""
-        CASE WHEN size({found}) > 0 THEN aggregate(
-            zip_with(slice(split({text}, '{quoted}', -1), 1, size({found})), {found},
-                     (gap, value) -> struct(length(gap) AS gap, value AS value)),
-            struct(0 AS at, cast(array() AS array<struct<start:int,end:int,value:string>>) AS spans),
-            (so_far, m) -> struct(
-                so_far.at + m.gap + length(m.value) AS at,
-                array_append(so_far.spans, struct(so_far.at + m.gap AS start,
-                                                  so_far.at + m.gap + length(m.value) AS end,
-                                                  m.value AS value)) AS spans),
-            done -> done.spans)
-        ELSE cast(array() AS array<struct<start:int,end:int,value:string>>) END""")
+        CASE WHEN size({found}) > 0 THEN transform(
+            array(zip_with(slice(split({text}, '{quoted}', -1), 1, size({found})), {found},
+                           (gap, value) -> struct(length(gap) AS gap, length(value) AS size, value AS value))),
+            matches -> aggregate(
+                transform(sequence(1, size(matches), {BLOCK}), k -> slice(matches, k, {BLOCK})),
+                struct(0 AS at, {none} AS spans),
+                (before, block) -> aggregate(
+                    block, struct(before.at AS at, {none} AS spans),
+                    (so_far, m) -> struct(
+                        so_far.at + m.gap + m.size AS at,
+                        array_append(so_far.spans, struct(so_far.at + m.gap AS start, so_far.at + m.gap + m.size AS end,
+                                                          m.value AS value)) AS spans),
+                    done -> struct(done.at AS at, concat(before.spans, done.spans) AS spans)),
+                done -> done.spans))[0]
+        ELSE {none} END""")
 
 
 def _digits(value: Column) -> Column:
@@ -103,6 +112,17 @@ def _valid_spans(kind: str) -> Column:
     return F.filter(kind, lambda s: is_valid(kind, s["value"]))
 
 
+def _text_between(pieces: Column, start: Column, end: Column) -> Column:
+    """Up to BLOCK characters of a text that is given in pieces of BLOCK characters each."""
+    piece = ((start - start % BLOCK) / BLOCK).cast("int")
+    return F.substring(F.concat(*[F.coalesce(F.get(pieces, piece + k), F.lit("")) for k in (0, 1)]),
+                       start % BLOCK + 1, end - start)
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+
 def _find(docs: DataFrame) -> DataFrame:
     """Strict spans by kind, and the proposed candidates with context and a flag if they overlap a strict span."""
     every = PATTERNS | PROPOSALS
@@ -110,18 +130,26 @@ def _find(docs: DataFrame) -> DataFrame:
     found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"),
                         *[F.regexp_extract_all("text", F.lit(p), 0).alias(f"f_{k}") for k, p in every.items()])
     placed = found.select("doc_id", "text", "text_key", *[spans_of("text", f"f_{k}", p).alias(k) for k, p in every.items()])
-    strict = placed.select("doc_id", "text", "text_key", *PROPOSALS, *[
-        _valid_spans(k).alias(k) for k in KINDS])
-    known = F.concat(*KINDS)
-    candidates = F.transform(F.array_distinct(F.concat(*PROPOSALS)), lambda c: F.struct(
-        c["start"], c["end"], c["value"],
-        F.substring("text", F.greatest(c["start"] - CONTEXT + 1, F.lit(1)), F.least(c["start"], F.lit(CONTEXT)))
-        .alias("before"),
-        F.substring(F.col("text"), c["end"] + 1, F.lit(CONTEXT)).alias("after"),
-        F.exists(F.col("known"), lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])).alias("strict")))
-    return (strict.withColumn("known", known).withColumn("candidates", candidates)
-            .select("doc_id", "text_key", *[F.transform(k, lambda s: s.dropFields("value")).alias(k) for k in KINDS],
-                    "candidates"))
+    strict = placed.select("doc_id", "text_key", *[_valid_spans(k).alias(k) for k in KINDS],
+                           F.array_sort(F.concat(*PROPOSALS)).alias("proposed"),
+                           F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK}}}"), 0).alias("pieces"))
+    # strict spans in blocks by place: a candidate is compared with the blocks, then with the spans of those that it meets
+    known = strict.withColumn("known", F.array_sort(F.concat(*KINDS))).withColumn("blocks", F.expr(f"""
+        CASE WHEN size(known) > 0 THEN transform(
+            transform(sequence(1, size(known), {BLOCK}), k -> slice(known, k, {BLOCK})),
+            b -> struct(b[0].start AS start, array_max(transform(b, s -> s.end)) AS end, b AS spans)) END"""))
+    # one struct holds what every candidate needs, as a column named inside a lambda may be worked out once for each
+    held = F.array(F.struct("proposed", "pieces", "blocks"))
+    candidates = F.transform(held, lambda h: F.transform(
+        F.filter(h["proposed"], lambda c, i: ~c.eqNullSafe(F.get(h["proposed"], i - 1))),
+        lambda c: F.struct(
+            c["start"], c["end"], c["value"],
+            _text_between(h["pieces"], F.greatest(c["start"] - CONTEXT, F.lit(0)), c["start"]).alias("before"),
+            _text_between(h["pieces"], c["end"], c["end"] + CONTEXT).alias("after"),
+            F.coalesce(F.exists(h["blocks"], lambda b: _overlap(b, c) & F.exists(b["spans"], lambda s: _overlap(s, c))),
+                       F.lit(False)).alias("strict"))))[0]
+    return known.select("doc_id", "text_key", *[F.transform(k, lambda s: s.dropFields("value")).alias(k) for k in KINDS],
+                        candidates.alias("candidates"))
 
 
 def _with_features(candidates: DataFrame) -> DataFrame:

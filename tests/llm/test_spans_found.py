@@ -164,3 +164,33 @@ def test_random_keys_are_found_whether_lone_or_many(spark, per_kind):
     hits = sum(span in found[i] for i, span in enumerate(where))
     false = sum(len(found[i]) for i in range(len(texts), len(texts) + len(names)))
     assert hits >= 0.9 * len(texts) and false <= 0.1 * hits, (hits, len(texts), false)
+
+
+def _passes_luhn(digits):
+    return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+
+def _strict_forms(text):
+    """Each form by its plain pattern and rule."""
+    def size(value):
+        return len(re.sub("[^0-9]", "", value))
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= size(v) <= 19 and _passes_luhn(re.sub("[^0-9]", "", v))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= size(v) <= 15)}
+    return {kind: [m.span() for m in re.finditer(pattern, text or "") if valid(m[0])] for kind, (pattern, valid) in rules.items()}
+
+
+def test_strict_forms_equal_plain_patterns(spark):
+    # all personal data here is made up for the test
+    draw = random.Random(4)
+    pieces = ["é", "𝒳", "1", " ", "-", "+4", ".", "@", "a", "12", "\n", "4111 1111 1111 1111", "1.2.3.4", "x@y.z", ",", "(0)"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 400))) for _ in range(150)] + [None, "", "x" * 5000]
+    # more matches than one block holds
+    texts.append(", ".join(f"+4912{i:08}" if i % 2 else f"{i:09} a{i}@b.example" for i in range(3000)))
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(0, texts[0])], "doc_id long, text string")
+    found = personal_data.personal_spans(docs.selectExpr("*", "1 AS known", "2 AS email")).collect()
+    assert len(found) == len(texts) + 1
+    for r in found:
+        assert {k: [(s.start, s.end) for s in r[k]] for k in personal_data.KINDS} == _strict_forms(texts[r.doc_id])
+    assert personal_data.personal_spans(docs.where("false")).collect() == []
