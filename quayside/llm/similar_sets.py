@@ -6,9 +6,9 @@ documents that links reach) and its number of links, never the pairs.
 
 1. Equal sets are joined by a 64-bit fingerprint and handled once from there on.
 2. Every set is put into the index lists of its rarest shingles: two linked
-   sets share one of the first ``n - ceil(t * n) + 1``. Frequent shingles, which a
-   bounded summary of local counts names, come last in that order, so passages
-   that many documents share open no long lists.
+   sets share one of the first ``n - ceil(t * n) + 1``. A table of counts by hash, of
+   fixed size, sets that order, so neither passages that many documents share nor
+   phrases that unrelated ones have in common open long lists.
 3. A list is ordered by set size and cut into blocks where no link can reach
    across: at gaps in size, and behind entries whose position in their set is too
    late for a larger partner. Pairs that meet in a block and may link by their parity
@@ -40,7 +40,8 @@ from quayside.operators.components import connected_components
 from quayside.session import ship_package, stored
 from quayside.sources.tables import read_table
 
-FREQUENT_SHINGLES = 200_000
+SLOTS = 1 << 22             # counters of shingles, 16 MB in all
+PIECE = 1 << 12             # counters that are added up together
 BLOCK_SHINGLES = 2_000_000
 BLOCK_SETS = 8_192
 BYTES_PER_SHINGLE = 8       # a text of more bytes than this for each of its shingles counts by its bytes
@@ -48,26 +49,46 @@ MARK_BITS = 22
 NEAR = 32      # neighbours that an index list entry is paired with one by one
 
 
-def _repeated(length: int) -> Callable:
-    """Shingles that occur in several texts of an Arrow batch, with their counts."""
+def _count(length: int) -> Callable:
+    """How many texts of a partition have a shingle in each slot, as pieces of ``PIECE`` slots."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.uint32)
         for batch in smaller(batches):
-            sets = [found for _, found in shingle_sets(batch.column(0), length)]
-            shingles, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-            keep = counts > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[keep].view(np.int64)), pa.array(counts[keep])], ["shingle", "seen"])
+            for _, found in shingle_sets(batch.column(0), length):
+                np.add.at(counts, _slots(found), np.uint32(1))
+        pieces = counts.reshape(-1, PIECE)
+        used = np.flatnonzero(pieces.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([pieces[i].tobytes() for i in used], pa.binary())],
+                                         ["piece", "counts"])
     return run
 
 
-def _frequent(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most FREQUENT_SHINGLES shingles and their ranks by count; they only set the order of shingles."""
-    counted = (texts.mapInArrow(_repeated(length), "shingle long, seen long")
-               .groupBy("shingle").agg(F.sum("seen").alias("seen"))
-               .orderBy(F.desc("seen"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toArrow())
-    shingles = counted["shingle"].to_numpy().view(np.uint64)[::-1]
-    order = np.argsort(shingles)
-    return shingles[order], order
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of each piece."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for piece, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            total[piece] = total.get(piece, 0) + np.frombuffer(counts, np.uint32)
+    yield pa.RecordBatch.from_arrays([pa.array(total.keys(), pa.int64()), pa.array([c.tobytes() for c in total.values()], pa.binary())],
+                                     ["piece", "counts"])
+
+
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (found & np.uint64(SLOTS - 1)).astype(np.int64)
+
+
+def _frequencies(texts: DataFrame, length: int) -> np.ndarray:
+    """In how many texts the shingles of each slot occur.
+
+    A shingle falls into one of SLOTS slots by its hash, so the table has a fixed size. A common shingle stands
+    out from its slot's other ones at any number of texts. The counts only set the order of shingles.
+    """
+    summed = (texts.mapInArrow(_count(length), "piece long, counts binary").repartition("piece")
+              .mapInArrow(_add_up, "piece long, counts binary").toArrow())
+    counts = np.zeros((SLOTS // PIECE, PIECE), np.uint32)
+    for piece, found in zip(summed["piece"].to_pylist(), summed["counts"].to_pylist()):
+        counts[piece] = np.frombuffer(found, np.uint32)
+    return counts.ravel()
 
 
 def _fingerprint(found: np.ndarray) -> int:
@@ -91,10 +112,10 @@ def _lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *arrays])))
 
 
-def _signatures(frequent, length: int, threshold: int) -> Callable:
+def _signatures(frequencies, length: int, threshold: int) -> Callable:
     """Per document its set size, fingerprint and the index shingles in their order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, ranks = frequent.value
+        counts = frequencies.value
         for batch in smaller(batches):
             sizes, prints, heads, bits = [], [], [], []
             length_of = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
@@ -104,15 +125,8 @@ def _signatures(frequent, length: int, threshold: int) -> Callable:
                 prints.append(_fingerprint(found) if n else None)
                 bits.append(_parity(found) if n else np.zeros(0, np.int64))
                 wanted = n - -(-threshold * n // 100) + 1 if n else 0
-                if n and len(shingles):
-                    at = np.searchsorted(shingles, found)
-                    at[at == len(shingles)] = 0
-                    common = shingles[at] == found
-                    rare = found[~common]
-                    if len(rare) < wanted:
-                        last = found[common][np.argsort(ranks[at[common]], kind="stable")]
-                        rare = np.concatenate([rare, last[: wanted - len(rare)]])
-                    found = rare
+                if wanted < n:
+                    found = found[np.argsort(counts[_slots(found)], kind="stable")]
                 heads.append(found[:wanted].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()),
@@ -350,8 +364,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    frequent = spark.sparkContext.broadcast(_frequent(texts.select("text"), length))
-    signatures = stored(texts.mapInArrow(_signatures(frequent, length, threshold),
+    frequencies = spark.sparkContext.broadcast(_frequencies(texts.select("text"), length))
+    signatures = stored(texts.mapInArrow(_signatures(frequencies, length, threshold),
                                          "doc_id long, n long, set_id long, head array<long>, bits array<long>, bytes long"),
                         "signatures")
     sets = (signatures.where("n > 0").groupBy("set_id")
