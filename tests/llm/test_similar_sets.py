@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from quayside.llm import similar_sets
 from quayside.llm.similar_sets import one_of_each_class, similar_documents
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -60,6 +61,20 @@ def test_classes_match_brute_force(spark, seed, groups, copies):
     assert found == brute_force(rows)
 
 
+def test_common_phrases_do_not_join_unrelated_texts(spark, monkeypatch):
+    """Texts that only have phrases in common are not compared, even if each partition sees a phrase once."""
+    rng = random.Random(5)
+    phrases = [" ".join(f"p{i}x{k}" for k in range(9)) for i in range(20)]     # made-up phrases and words
+    rows = [(i, " ".join([f"w{i}x{k}" for k in range(120)] + rng.sample(phrases, 8))) for i in range(200)]
+    rows.append((999, rows[7][1] + " end"))
+    compared = []
+    marked = similar_sets._marked
+    monkeypatch.setattr(similar_sets, "_marked", lambda texts, wanted: compared.extend(wanted.collect()) or marked(texts, wanted))
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(64)).collect()
+    assert sorted(r.doc_id for r in found if r.n_links) == [7, 999]
+    assert sorted(r.doc_id for r in compared) == [7, 999]
+
+
 def test_repeated_ids_and_empty_tables(spark):
     rows = [(1, "a b c d e f"), (1, "u v w x y z"), (2, "a b c d e f"), (None, "u v w x y z")]
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
