@@ -80,6 +80,24 @@ def test_late_events_against_a_loop(spark, tmp_path):
     assert got == {"m2": 660, "m5": 660, "m8": 3300}
 
 
+def test_late_events_do_not_depend_on_the_files_of_a_batch(spark, tmp_path):
+    """Spark reads the largest file of a batch first; the later file is the larger one here, with made-up events."""
+    source = str(tmp_path / "in")
+    os.makedirs(source)
+
+    def event(i, minute):
+        return (f"m{i}", "", None, {}, f'{{"quote_id": 1, "event": "e", "event_time": "2024-03-01T00:{minute:02d}:00Z"}}'.encode())
+
+    _write_batch(spark, source, [event(0, 10)], 1)
+    _write_batch(spark, source, [event(i, 10 + i) for i in range(1, 49)], 2)
+    found = []
+    for n in (1, 2):
+        out = str(tmp_path / f"out{n}")
+        jobs.late_events(spark, source, out, str(tmp_path / f"ck{n}"), files_per_batch=n)
+        found.append(spark.read.parquet(f"{out}/batch=*").count())
+    assert found == [0, 0]
+
+
 def test_landed_deliveries_give_the_same_lags_after_a_restart(spark, tmp_path):
     source, sink, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     # Made-up receipts as (id, received, key, published) in seconds; they are read out of order, some received together.
