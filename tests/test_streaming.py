@@ -109,3 +109,15 @@ def test_landed_deliveries_give_the_same_lags_after_a_restart(spark, tmp_path):
         jobs.land_deliveries(spark, source, sink, ck)
     got = {r.ordering_key: tuple(r)[1:] for r in jobs.ordering_key_lag(spark.read.parquet(sink)).collect()}
     assert got == {"a": (5, 2, 1.5, 2.0), "": (1, 0, None, None)}
+
+
+def test_quotes_are_not_sent_whole_to_every_task(spark, tmp_path, capsys):
+    source, sink, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    os.makedirs(source)
+    _write_batch(spark, source, [_message(1), _message(2, b'{"quote_id": 2, "event": "e"}'), _message(1)], 1)
+    table = str(tmp_path / "quotes")
+    spark.createDataFrame([(1, "b", "p"), (1, "c", "q")], "quote_id long, broker string, product string").write.parquet(table)
+    jobs.enrich_with_quotes(spark, source, spark.read.parquet(table), sink, ck).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    rows = spark.read.parquet(sink).select("message_id", "broker", "product").collect()
+    assert {tuple(r) for r in rows} == {("m1", "b", "p"), ("m1", "c", "q"), ("m2", None, None)} and len(rows) == 3
