@@ -15,6 +15,8 @@ documents that links reach) and its number of links, never the pairs.
    maps fall into one family, as do the sets of a long block without
    looking at pairs; links never leave a family. An entry meets a bounded number of
    neighbours, so a list costs its length, and a range partitioning may cut it anywhere.
+   A family too large for one task is first split by the parity maps of all its sets, as
+   long lists also hold unrelated texts.
 4. Within a family all overlaps of a set are derived from those of a similar
    set that is already done: only shingles in which the two differ are looked up.
    A large family is split into blocks of bounded size, and each pair of blocks is
@@ -315,6 +317,61 @@ def _may_link(threshold: int):
     return (100 + threshold) * differ <= (100 - threshold) * (F.col("n_a") + F.col("n_b"))
 
 
+def map_classes(sizes: np.ndarray, maps: list[np.ndarray], threshold: int) -> np.ndarray:
+    """Classes of sets whose parity maps leave room for a link; the sets come in the order of their sizes."""
+    labels = np.arange(len(maps))
+    words = np.array([len(bits) for bits in maps])
+    for width in np.unique(words):
+        own, double = np.flatnonzero(words == width), np.flatnonzero(words == 2 * width)
+        table = np.stack([maps[i] for i in own] + [maps[i][:width] ^ maps[i][width:] for i in double]).view(np.uint64)
+        n = sizes[own[0]: own[0] + len(table)]
+        ends = np.searchsorted(threshold * n, 100 * n[:len(own)], side="right")
+        for i, end in enumerate(ends):
+            differ = np.bitwise_count(table[i + 1: end] ^ table[i]).sum(axis=1, dtype=np.int64)
+            near = np.flatnonzero((100 + threshold) * differ <= (100 - threshold) * (n[i] + n[i + 1: end]))
+            if len(near):
+                _merge(labels, own[0] + np.r_[i, i + 1 + near])
+    return labels
+
+
+def _split(threshold: int) -> Callable:
+    """Classes of the sets in two blocks of a large family, by their parity maps."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("n")
+        ids = rows["set_id"].to_numpy()
+        return pd.DataFrame({"set_id": ids, "root": ids[map_classes(rows["n"].to_numpy(), rows["bits"].tolist(), threshold)]})
+    return run
+
+
+def _tiles(families: DataFrame, load: str) -> DataFrame:
+    """Each set once for every block of its family: block k of a large family meets every block, in tiles (x, y) with x <= y."""
+    sizes = (families.groupBy("family").agg(F.sum(load).alias("total"), F.count("*").alias("members"))
+             .select("family", F.greatest(F.ceil(F.col("total") / BLOCK_SHINGLES),
+                                          F.ceil(F.col("members") / BLOCK_SETS)).alias("blocks")))
+    return (families.join(sizes, "family")
+            .withColumn("side", F.expr("pmod(xxhash64(set_id), blocks)"))
+            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+            .withColumns({"x": F.least("side", "other"), "y": F.greatest("side", "other")}))
+
+
+def _without_strangers(families: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Split the families that are too large for one task, so that their texts are not copied for unrelated ones.
+
+    Only parity maps are compared here, which take a bit for each shingle.
+    """
+    large = (families.groupBy("family").agg(F.sum("load").alias("total"), F.count("*").alias("members"))
+             .where((F.col("total") > BLOCK_SHINGLES) | (F.col("members") > BLOCK_SETS)).select("family"))
+    if large.isEmpty():
+        return families
+    maps = (families.join(large, "family").select("family", "set_id")
+            .join(sets.select("set_id", "n", "bits", F.size("bits").alias("words")), "set_id"))
+    near = (_tiles(maps, "words").select("family", "x", "y", "set_id", "n", "bits")
+            .groupBy("family", "x", "y").applyInPandas(_split(threshold), "set_id long, root long"))
+    split = connected_components(near, "set_id", "root").withColumnsRenamed({"id": "set_id", "component": "family"})
+    return stored(families.join(large, "family", "left_anti")
+                  .unionByName(split.join(families.drop("family"), "set_id")), "split-families")
+
+
 def _families(signatures: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """``(id, component)``: sets that meet in a block of an index list, transitively."""
     spark = signatures.sparkSession
@@ -375,21 +432,14 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     families = stored(_families(signatures, sets, threshold).withColumnsRenamed({"id": "set_id", "component": "family"})
                       .join(sets.drop("bits"), "set_id"), "families")
-    sizes = (families.groupBy("family").agg(F.sum("load").alias("total"), F.count("*").alias("members"))
-             .select("family", F.greatest(F.ceil(F.col("total") / BLOCK_SHINGLES),
-                                          F.ceil(F.col("members") / BLOCK_SETS)).alias("blocks")))
+    families = _without_strangers(families, sets, threshold)
     load = families.agg(F.coalesce(F.sum("load"), F.lit(0))).first()[0]
-    divided = sizes.where("blocks > 1").limit(1).count() > 0
     tasks = max(spark.sparkContext.defaultParallelism, 4 * load // BLOCK_SHINGLES + 1)
-    # block k of a large family meets every block: tiles (x, y) with x <= y
-    tiles = (families.join(sizes, "family")
-             .withColumn("side", F.expr("pmod(xxhash64(set_id), blocks)"))
-             .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-             .select("set_id", "first_id", "copies", "family", "side", F.least("side", "other").alias("x"),
-                     F.greatest("side", "other").alias("y"),
-                     F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks)))
-                     .otherwise(F.xxhash64("family", F.least("side", "other"), F.greatest("side", "other")))
-                     .alias("task")))
+    tiles = _tiles(families, "load")
+    divided = tiles.where("blocks > 1").limit(1).count() > 0
+    tiles = tiles.select("set_id", "first_id", "copies", "family", "side", "x", "y",
+                         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(tasks)))
+                         .otherwise(F.xxhash64("family", "x", "y")).alias("task"))
     texts = _marked(texts, tiles.select(F.col("first_id").alias("doc_id")))
     solved = stored(tiles.join(texts, tiles["first_id"].eqNullSafe(texts["doc_id"])).drop("doc_id", "first_id")
                     .groupBy("task").applyInPandas(_solve(length, threshold), "set_id long, root long, links long"),

@@ -75,6 +75,21 @@ def test_common_phrases_do_not_join_unrelated_texts(spark, monkeypatch):
     assert sorted(r.doc_id for r in compared) == [7, 999]
 
 
+def test_texts_of_large_families_are_not_copied_for_unrelated_ones(spark, monkeypatch):
+    """Phrases that many texts share make one family of them; each text is still needed in one place only."""
+    rng = random.Random(8)
+    phrases = [" ".join(f"p{i}x{k}" for k in range(45)) for i in range(16)]     # made-up phrases and words
+    rows = [(i, " ".join(rng.sample(phrases, 3))) for i in range(400)]
+    rows += [(1000 + i, f"{text} end{i}") for i, text in rows[:40]]
+    monkeypatch.setattr(similar_sets, "BLOCK_SETS", 50)
+    compared = []
+    marked = similar_sets._marked
+    monkeypatch.setattr(similar_sets, "_marked", lambda texts, wanted: compared.extend(wanted.collect()) or marked(texts, wanted))
+    found = sorted(tuple(r)[:4] for r in similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == brute_force(rows)
+    assert len(compared) <= len(rows)
+
+
 def test_repeated_ids_and_empty_tables(spark):
     rows = [(1, "a b c d e f"), (1, "u v w x y z"), (2, "a b c d e f"), (None, "u v w x y z")]
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
